@@ -26,9 +26,13 @@ def with_daypart(trips: DataFrame) -> DataFrame:
     return trips.withColumn("daypart", daypart(pickup_hour("tpep_pickup_datetime")))
 
 
-def pickup_counts(trips: DataFrame, lookup: ZoneLookup, by: Sequence[str] = ()) -> DataFrame:
-    """Trips per month, extra keys ``by`` and pickup zone name: ``month, *by, pu_zone, trips``."""
-    ids = trips.groupBy("month", *by, "pu_location_id").agg(F.count(F.lit(1)).alias("trips"))
+def pickup_counts(trips: DataFrame, lookup: ZoneLookup, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Trips per month, extra keys ``by`` and pickup zone name: ``month, *by, pu_zone, trips``.
+
+    Each row counts once, or ``weight`` times when the input is already a count table.
+    """
+    measure = F.sum(weight) if weight else F.count(F.lit(1))
+    ids = trips.groupBy("month", *by, "pu_location_id").agg(measure.alias("trips"))
     named = label(ids, lookup, "pu_location_id", "pu")
     return named.groupBy("month", *by, "pu_zone").agg(F.sum("trips").alias("trips"))
 

@@ -52,9 +52,14 @@ def route_metrics(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
     return name_routes(id_route_totals(trips), lookup)
 
 
+def route_stats_from(metrics: DataFrame) -> DataFrame:
+    """The route graph columns of a route metrics table: ``src, dst, trips, month, avg_fare``."""
+    return metrics.select("src", "dst", "trips", "month", "avg_fare")
+
+
 def route_stats(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
     """The monthly route graph: ``src, dst, trips, month, avg_fare``."""
-    return route_metrics(trips, lookup).select("src", "dst", "trips", "month", "avg_fare")
+    return route_stats_from(route_metrics(trips, lookup))
 
 
 def route_counts(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:

@@ -108,3 +108,11 @@ def route_edges_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     df = graph.route_edges(trips, lookup, month)
     path = rep.write_report(df, _target(spark, out_dir, "route_edges"), [F.desc("weight"), "src", "dst"])
     return rep.read_report(spark, path, rep.ROUTE_EDGES)
+
+
+def report_read_back(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 50) -> DataFrame:
+    """Write the per-month busiest-routes reports, then read all month files back with declared types."""
+    trips, lookup = inputs(spark, data_dir)
+    df = routes.top_routes(routes.route_metrics(trips, lookup), k=k, known_only=True)
+    path = rep.write_report_by_month(df, _target(spark, out_dir, "busiest_routes"), ["rank"])
+    return rep.read_report(spark, path, rep.TOP_ROUTES)
