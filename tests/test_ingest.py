@@ -56,7 +56,7 @@ def brute_force(lines):
             fields = text.split(",")
             ok = names is not None and len(set(names)) == len(names) and all(k in names for k in TYPES)
             ok = ok and len(fields) == len(names)
-            if ok and [ALIASES.get(x.strip(" ").lower(), x.strip(" ").lower()) for x in fields] == names:
+            if ok and text.replace(" ", "").lower() == re.sub("\r$", "", header).replace(" ", "").lower():
                 ok = False
             row = {}
             if ok:
@@ -116,7 +116,7 @@ def test_made_up_damage(spark, tmp_path):
         (a, 8, good.replace("2025-03-01 10:00:00", "03/01/2025 10:00")),
         (a, 9, good + ",extra"),
         (a, 10, good.rsplit(",", 1)[0]),
-        (a, 11, header_a),
+        (a, 11, header_a),  # the header repeated inside the file
         (a, 12, good.replace("1.50", "1e5")),
         (a, 13, good.replace(",1,1.50", ",99999999999,1.50")),
         (a, 14, good.replace("2025-03-01 10:09:00", "2025-02-30 10:09:00")),

@@ -42,7 +42,8 @@ def wall_date(ts: str | Column) -> Column:
 def clock_text(ts: str | Column) -> Column:
     """'HH:mm:ss' text of a wall-clock timestamp, fractions of a second dropped."""
     t = _col(ts)
-    return F.when(
-        t.isNotNull(),
-        F.format_string("%02d:%02d:%02d", F.hour(t), F.minute(t), F.second(t).cast("int")),
-    )
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat_ws(":", two(F.hour(t)), two(F.minute(t)), two(F.second(t)))

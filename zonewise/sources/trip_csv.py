@@ -51,8 +51,15 @@ def _text(line: Column) -> Column:
 def _canonical(name: Column) -> Column:
     """A header name lower-cased, trimmed and mapped to its trip column name."""
     low = F.lower(F.trim(name))
-    aliases = F.create_map(*[F.lit(x) for pair in HEADER_ALIASES.items() for x in pair])
-    return F.coalesce(F.try_element_at(aliases, low), low)
+    mapped = low
+    for alias, column in HEADER_ALIASES.items():
+        mapped = F.when(low == F.lit(alias), F.lit(column)).otherwise(mapped)
+    return mapped
+
+
+def _compact(text: Column) -> Column:
+    """Text lower-cased without spaces, to recognise a header line repeated in a file."""
+    return F.lower(F.regexp_replace(text, " ", ""))
 
 
 def file_month(file_name: Column) -> Column:
@@ -61,15 +68,18 @@ def file_month(file_name: Column) -> Column:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Per file: header field count, canonical names, and each trip field's 1-based position (0 if absent)."""
+    """Per file: header field count, canonical names, compact header text, and each trip field's 1-based position (0 if absent)."""
     first = lines.where(F.col("line_number") == 1).select(
-        "file_name", F.split(_text(F.col("line")), ",", -1).alias("raw_names")
+        "file_name", _text(F.col("line")).alias("header")
     )
     names = first.select(
-        "file_name", F.transform("raw_names", _canonical).alias("names")
+        "file_name",
+        F.transform(F.split("header", ",", -1), _canonical).alias("names"),
+        _compact(F.col("header")).alias("header_compact"),
     )
     return names.select(
         "file_name",
+        "header_compact",
         F.size("names").alias("header_fields"),
         "names",
         *[F.array_position("names", F.lit(name)).cast("int").alias(f"pos_{name}") for name, _ in TRIP_FIELDS],
@@ -101,36 +111,41 @@ def parse_lines(lines: DataFrame, max_broadcast_headers: int = MAX_BROADCAST_HEA
     body = body.where(F.trim(F.col("text")) != F.lit(""))
     joined = body.join(head, "file_name", "left").withColumn("fields", F.split("text", ",", -1))
 
-    raws, values, bad = {}, {}, []
-    for name, dtype in TRIP_FIELDS:
-        pos = F.col(f"pos_{name}")
-        raw = F.nullif(F.trim(F.try_element_at(F.col("fields"), F.when(pos > 0, pos))), F.lit(""))
-        raws[name] = raw
-        values[name] = _typed(raw, dtype)
-        bad.append(F.when(raw.isNotNull() & values[name].isNull(), F.lit(name)))
-
-    complete_header = F.col("distinct_names") & (F.least(*[F.col(f"pos_{n}") for n, _ in TRIP_FIELDS]) > 0)
+    # Stage the work in projections that each reference the previous one by
+    # name, so every field is cut, trimmed and parsed exactly once per line.
+    keep = ["file_name", "line_number", "line", "text", "fields", "header_fields", "names", "header_compact", "distinct_names"]
+    positions = [f"pos_{name}" for name, _ in TRIP_FIELDS]
+    cut = joined.select(
+        *keep,
+        F.least(*[F.col(p) for p in positions]).alias("min_pos"),
+        *[
+            F.nullif(F.trim(F.try_element_at(F.col("fields"), F.when(F.col(f"pos_{name}") > 0, F.col(f"pos_{name}")))), F.lit("")).alias(f"raw_{name}")
+            for name, _ in TRIP_FIELDS
+        ],
+    )
+    typed = cut.select("*", *[_typed(F.col(f"raw_{name}"), dtype).alias(f"val_{name}") for name, dtype in TRIP_FIELDS])
+    bad_fields = F.concat_ws(
+        ",", *[F.when(F.col(f"raw_{n}").isNotNull() & F.col(f"val_{n}").isNull(), F.lit(n)) for n, _ in TRIP_FIELDS]
+    )
     field_count = F.size("fields")
-    repeated_header = F.transform("fields", _canonical) == F.col("names")
-    bad_fields = F.concat_ws(",", *bad)
     reason = (
         F.when(F.col("header_fields").isNull(), F.lit("file has no header line"))
-        .when(~complete_header, F.lit("header does not name every trip field once"))
+        .when(~(F.col("distinct_names") & (F.col("min_pos") > 0)), F.lit("header does not name every trip field once"))
         .when(field_count != F.col("header_fields"),
               F.format_string("expected %d fields, found %d", F.col("header_fields"), field_count))
-        .when(repeated_header, F.lit("repeated header"))
+        .when(_compact(F.col("text")) == F.col("header_compact"), F.lit("repeated header"))
         .when(bad_fields != F.lit(""), F.concat(F.lit("unparseable: "), bad_fields))
     )
-    parsed = joined.withColumn("reason", reason)
+    checked = typed.withColumn("reason", reason)
     valid = F.col("reason").isNull()
-    return parsed.select(
+    return checked.select(
         F.when(valid, F.lit(TRIPS_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
         "reason",
         "file_name",
         "line_number",
         file_month(F.col("file_name")).alias("month"),
         "line",
-        *[F.when(valid, values[name]).cast(dtype).alias(name) for name, dtype in TRIP_FIELDS],
+        *[F.when(valid, F.col(f"val_{name}")).cast(dtype).alias(name) for name, dtype in TRIP_FIELDS],
     )
 
 
