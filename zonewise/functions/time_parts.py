@@ -46,4 +46,4 @@ def clock_text(ts: str | Column) -> Column:
     def two(c: Column) -> Column:
         return F.lpad(c.cast("string"), 2, "0")
 
-    return F.concat_ws(":", two(F.hour(t)), two(F.minute(t)), two(F.second(t)))
+    return F.concat(two(F.hour(t)), F.lit(":"), two(F.minute(t)), F.lit(":"), two(F.second(t)))
