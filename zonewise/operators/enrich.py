@@ -28,12 +28,12 @@ class ZoneLookup:
     rows: int
     broadcast: bool
 
-    def side(self, prefix: str, fields: tuple[str, ...] = ("zone",), key: str | None = None) -> DataFrame:
-        """The lookup renamed for one join role: ``<key>`` plus ``<prefix>_<field>`` columns."""
-        key = key or f"{prefix}_zone_id"
-        side = self.zones.select(
-            F.col("location_id").alias(key), *[F.col(f).alias(f"{prefix}_{f}") for f in fields]
-        )
+    def side(self, fields: tuple[str, ...] = ("zone",)) -> DataFrame:
+        """``location_id`` and ``fields``, hinted for broadcast when the size allows.
+
+        Both join roles use this same plan, so one broadcast serves both.
+        """
+        side = self.zones.select("location_id", *fields)
         return F.broadcast(side) if self.broadcast else side
 
 
@@ -59,8 +59,14 @@ def label(df: DataFrame, lookup: ZoneLookup, id_col: str, prefix: str, fields: t
 
     Adds ``<prefix>_zone_id`` (the matched id) and ``<prefix>_<field>`` columns.
     """
-    side = lookup.side(prefix, fields)
-    return df.join(side, df[id_col] == side[f"{prefix}_zone_id"], "left")
+    role = f"{prefix}_lookup"
+    side = lookup.side(fields).alias(role)
+    joined = df.join(side, df[id_col] == F.col(f"{role}.location_id"), "left")
+    return joined.select(
+        *[df[c] for c in df.columns],
+        F.col(f"{role}.location_id").alias(f"{prefix}_zone_id"),
+        *[F.col(f"{role}.{f}").alias(f"{prefix}_{f}") for f in fields],
+    )
 
 
 def label_names(df: DataFrame, lookup: ZoneLookup, pu_col: str = "pu_location_id", do_col: str = "do_location_id") -> DataFrame:
