@@ -74,11 +74,3 @@ def read_committed(spark: SparkSession, root: str, schema: T.StructType, scope_c
     chosen = commits.groupBy(*scope_cols).agg(F.max(ATTEMPT).alias(ATTEMPT))
     data = spark.read.schema(schema).parquet(f"{root}/{DATA}")
     return data.join(chosen, [*scope_cols, ATTEMPT], "left_semi").drop(ATTEMPT)
-
-
-def has_commits(spark: SparkSession, root: str) -> bool:
-    """Whether any attempt under ``root`` was committed."""
-    try:
-        return spark.read.parquet(f"{root}/{COMMITS}").limit(1).count() > 0
-    except Exception:
-        return False
