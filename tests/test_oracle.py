@@ -23,6 +23,9 @@ CASES = {
     "route_edges_report": (reports.route_edges_report, graph.ROUTE_EDGES_SQL),
     "report_read_back": (reports.report_read_back, routes.BUSIEST_ROUTES_SQL),
     "route_fare_distance": (analytics.route_fare_distance, routes.ROUTE_FARE_DISTANCE_SQL),
+    "route_counts": (analytics.route_counts, routes.ROUTE_COUNTS_SQL),
+    "route_avg_fare": (analytics.route_avg_fare, routes.ROUTE_AVG_FARE_SQL),
+    "hourly_pickups": (analytics.hourly_pickups, demand.HOURLY_PICKUPS_SQL),
     "route_max_distance": (analytics.route_max_distance, routes.ROUTE_MAX_DISTANCE_SQL),
     "route_metrics_joined": (analytics.route_metrics_joined, routes.ROUTE_METRICS_JOINED_SQL),
     "top_routes_unfiltered": (analytics.top_routes_unfiltered, routes.TOP_ROUTES_UNFILTERED_SQL),

@@ -47,6 +47,12 @@ def daypart_pickups(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
     return pickup_counts(with_daypart(trips), lookup, ["daypart"])
 
 
+def hourly_pickups(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
+    """Pickups per month, pickup hour and pickup zone name; NULL hour is a group."""
+    with_hour = trips.withColumn("pickup_hour", pickup_hour("tpep_pickup_datetime"))
+    return pickup_counts(with_hour, lookup, ["pickup_hour"]).select("month", "pickup_hour", "pu_zone", "trips")
+
+
 def zone_order() -> list:
     """Busiest first; ties by zone name in code-point order, NULL last."""
     return [F.col("trips").desc(), F.col("pu_zone").asc_nulls_last()]
@@ -144,6 +150,13 @@ FROM taxi_trips t LEFT JOIN taxi_zones z ON z.location_id = t.pu_location_id
 GROUP BY 1, 2, 3
 """
 
+HOURLY_PICKUPS_SQL = """
+SELECT t.source_month AS month, CAST(hour(t.tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+       z.zone AS pu_zone, count(*) AS trips
+FROM taxi_trips t LEFT JOIN taxi_zones z ON z.location_id = t.pu_location_id
+GROUP BY 1, 2, 3
+"""
+
 ZONE_PICKUPS_REPORT_SQL = f"""
 SELECT pu_zone, month, trips,
        CAST(row_number() OVER (PARTITION BY month ORDER BY trips DESC, pu_zone ASC NULLS LAST) AS INTEGER) AS rank

@@ -138,6 +138,8 @@ GROUP BY 1, 2, 3
 """
 
 ROUTE_GRAPH_SQL = f"SELECT src, dst, trips, month, avg_fare FROM ({ROUTE_METRICS_SQL}) m"
+ROUTE_COUNTS_SQL = f"SELECT month, src, dst, trips FROM ({ROUTE_METRICS_SQL}) m"
+ROUTE_AVG_FARE_SQL = f"SELECT month, src, dst, avg_fare FROM ({ROUTE_METRICS_SQL}) m"
 ROUTE_MAX_DISTANCE_SQL = f"SELECT month, src, dst, max_distance FROM ({ROUTE_METRICS_SQL}) m"
 ROUTE_FARE_DISTANCE_SQL = f"SELECT month, src, dst, trips, avg_fare, max_distance FROM ({ROUTE_METRICS_SQL}) m"
 ROUTE_METRICS_JOINED_SQL = f"""

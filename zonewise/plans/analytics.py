@@ -30,6 +30,24 @@ def route_fare_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_fare_distance(trips, lookup)
 
 
+def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per month and pair of names."""
+    trips, lookup = inputs(spark, data_dir)
+    return routes.route_counts(trips, lookup)
+
+
+def route_avg_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total fare per month and pair of names."""
+    trips, lookup = inputs(spark, data_dir)
+    return routes.route_avg_fare(trips, lookup)
+
+
+def hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per month, pickup hour and zone name."""
+    trips, lookup = inputs(spark, data_dir)
+    return demand.hourly_pickups(trips, lookup)
+
+
 def route_max_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest trip per month and pair of names."""
     trips, lookup = inputs(spark, data_dir)
