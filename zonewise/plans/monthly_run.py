@@ -14,6 +14,8 @@ only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,24 +79,37 @@ def monthly_reports(cube: DataFrame, trips: DataFrame, lookup: ZoneLookup) -> di
     }
 
 
-def monthly_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every report under ``out_dir`` (a fresh work folder by default); return ``report, path, rows``."""
+def _cluster_report(spark: SparkSession, trips: DataFrame, path: str) -> int:
+    model, features = fit_month(trips)
+    profile = km.cluster_profile(km.assign_segments(model, features)).select(
+        "cluster", "avg_fare", "avg_distance", "avg_passenger", "avg_tip",
+        "var_fare", "var_distance", "var_passenger", "var_tip",
+    )
+    rep.write_report(profile, path, ["cluster"])
+    return rep.read_report(spark, path, rep.CLUSTER_PROFILE).count()
+
+
+def monthly_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, concurrent_reports: int = 4) -> DataFrame:
+    """Write every report under ``out_dir`` (a fresh work folder by default); return ``report, path, rows``.
+
+    The reports are independent once the cube is stored, so up to
+    ``concurrent_reports`` of them are submitted at a time and share the
+    cluster instead of queueing behind each other's small final stages.
+    """
     trips, lookup = inputs(spark, data_dir)
     root = out_dir or fresh_dir(spark, "monthly_run")
     route_cube(trips).write.parquet(f"{root}/work/route_cube")
     cube = spark.read.parquet(f"{root}/work/route_cube")
 
-    written = []
-    for name, (df, schema, order, by_month) in monthly_reports(cube, trips, lookup).items():
+    def write(name: str, df: DataFrame, schema: str, order: list, by_month: bool) -> int:
         path = f"{root}/{name}"
         (rep.write_report_by_month if by_month else rep.write_report)(df, path, order)
-        written.append((name, path, rep.read_report(spark, path, schema).count()))
+        return rep.read_report(spark, path, schema).count()
 
-    model, features = fit_month(trips)
-    profile = km.cluster_profile(km.assign_segments(model, features)).select(
-        "cluster", "avg_fare", "avg_distance", "avg_passenger", "avg_tip",
-        "var_fare", "var_distance", "var_passenger", "var_tip",
-    )
-    path = rep.write_report(profile, f"{root}/cluster_stats", ["cluster"])
-    written.append(("cluster_stats", path, rep.read_report(spark, path, rep.CLUSTER_PROFILE).count()))
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        futures = {
+            name: pool.submit(write, name, *spec) for name, spec in monthly_reports(cube, trips, lookup).items()
+        }
+        futures["cluster_stats"] = pool.submit(_cluster_report, spark, trips, f"{root}/cluster_stats")
+        written = [(name, f"{root}/{name}", future.result()) for name, future in futures.items()]
     return spark.createDataFrame(written, "report string, path string, rows bigint")
