@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonewise.operators import demand, flows, graph, routes
 from zonewise.operators.enrich import enrich_trips
 from zonewise.plans.reports import inputs
+from zonewise.session import work_root
 from zonewise.sources.tables import TRIPS, read_trips, table_path
 
 
@@ -67,9 +68,16 @@ def top_routes_unfiltered(spark: SparkSession, data_dir: str, k: int = 50) -> Da
 
 
 def known_top_routes(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    """Top routes per month between known zones, the input of the chord chart."""
+    """Top routes per month between known zones, the input of the chord chart.
+
+    The result (at most ``k`` rows per month) is checkpointed into the shared
+    checkpoint folder: the chord structures read it several times with
+    different columns, and the checkpoint keeps them from recomputing the
+    route aggregation once per reader.
+    """
     trips, lookup = inputs(spark, data_dir)
-    return routes.top_routes(routes.route_metrics(trips, lookup), k=k, known_only=True)
+    work_root(spark)
+    return routes.top_routes(routes.route_metrics(trips, lookup), k=k, known_only=True).checkpoint()
 
 
 def vertex_index(spark: SparkSession, data_dir: str) -> DataFrame:

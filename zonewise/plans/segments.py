@@ -7,6 +7,7 @@ folder) so later jobs score with the same centres.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.clustering import KMeansModel
@@ -78,14 +79,21 @@ def trip_segments(spark: SparkSession, data_dir: str, model_dir: str | None = No
     return scored.select("record_id", F.col("source_month").alias("month"), "cluster")
 
 
-def monthly_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segmentation repeated for each month on its own, with each cluster's profile."""
+def monthly_segment_profiles(spark: SparkSession, data_dir: str, concurrent_fits: int = 4) -> DataFrame:
+    """The segmentation repeated for each month on its own, with each cluster's profile.
+
+    Months are fitted independently, up to ``concurrent_fits`` at a time, so
+    their small iteration stages share the cluster.
+    """
     trips = _trips(spark, data_dir)
     months = [r[0] for r in trips.select("source_month").distinct().orderBy("source_month").collect()]
-    profiles = []
-    for month in months:
+
+    def profile(month: int) -> DataFrame:
         model, features = fit_month(trips, month)
-        profiles.append(km.cluster_profile(km.assign_segments(model, features)).withColumn("month", F.lit(month)))
+        return km.cluster_profile(km.assign_segments(model, features)).withColumn("month", F.lit(month))
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
+        profiles = list(pool.map(profile, months))
     columns = [
         "month", "cluster", "trips", "avg_fare", "avg_distance", "avg_passenger", "avg_tip",
         "var_fare", "var_distance", "var_passenger", "var_tip",
