@@ -49,6 +49,11 @@ def _options(columns: int) -> dict:
     return {**_CSV_OPTIONS, "nullValue": SINGLE_COLUMN_NULL if columns == 1 else ""}
 
 
+def relabel(df: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """Rename report columns to readable headers, e.g. ``{"max_fare": "Highest fare"}``."""
+    return df.withColumnsRenamed(labels)
+
+
 def write_report(df: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -> str:
     """Write ``df`` as header CSV under ``path``; rows sorted by ``order_by`` across files.
 

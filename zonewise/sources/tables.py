@@ -8,6 +8,8 @@ scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,6 +77,11 @@ def with_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn("month", F.col("source_month"))
 
 
+def append_months(*frames: DataFrame) -> DataFrame:
+    """Append monthly tables by column name, keeping repeated rows."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """Trip records with their declared types and a ``month`` column."""
     return with_month(conform(spark.read.parquet(path), TRIPS_SCHEMA))

@@ -48,7 +48,7 @@ def _text(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def _canonical(name: Column) -> Column:
+def canonical_name(name: Column) -> Column:
     """A header name lower-cased, trimmed and mapped to its trip column name."""
     low = F.lower(F.trim(name))
     mapped = low
@@ -74,7 +74,7 @@ def headers(lines: DataFrame) -> DataFrame:
     )
     names = first.select(
         "file_name",
-        F.transform(F.split("header", ",", -1), _canonical).alias("names"),
+        F.transform(F.split("header", ",", -1), canonical_name).alias("names"),
         _compact(F.col("header")).alias("header_compact"),
     )
     return names.select(
@@ -87,7 +87,8 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed(raw: Column, dtype: T.DataType) -> Column:
+def typed_value(raw: Column, dtype: T.DataType) -> Column:
+    """The typed value of trimmed field text, or NULL when it does not parse."""
     if isinstance(dtype, T.IntegerType):
         return parse_int(raw)
     if isinstance(dtype, T.DoubleType):
@@ -123,7 +124,7 @@ def parse_lines(lines: DataFrame, max_broadcast_headers: int = MAX_BROADCAST_HEA
             for name, _ in TRIP_FIELDS
         ],
     )
-    typed = cut.select("*", *[_typed(F.col(f"raw_{name}"), dtype).alias(f"val_{name}") for name, dtype in TRIP_FIELDS])
+    typed = cut.select("*", *[typed_value(F.col(f"raw_{name}"), dtype).alias(f"val_{name}") for name, dtype in TRIP_FIELDS])
     bad_fields = F.concat_ws(
         ",", *[F.when(F.col(f"raw_{n}").isNotNull() & F.col(f"val_{n}").isNull(), F.lit(n)) for n, _ in TRIP_FIELDS]
     )
