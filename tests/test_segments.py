@@ -83,3 +83,19 @@ def test_cluster_mean_fare_of_empty_cluster_is_null(spark):
     df = spark.createDataFrame([(0, 5.0)], "cluster int, total_amount double")
     row = km.cluster_mean_fare(df, 1).first()
     assert row["cluster"] == 1 and row["avg_fare"] is None
+
+
+def test_thirteen_feature_mean_fare_matches_brute_force(spark, january):
+    trips, _, _ = january
+    model, features = segments.fit_month(trips, columns=km.FEATURES_WITHOUT_HOUR)
+    centres = np.array(model.clusterCenters())
+    rows = km.features_as_array(features).select("feature_values", "total_amount").collect()
+    x = np.array([r["feature_values"] for r in rows])
+    fares = np.array([r["total_amount"] for r in rows])
+    nearest = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    for c in range(len(centres)):
+        got = km.cluster_mean_fare(km.assign_segments(model, features), c).first()["avg_fare"]
+        if (nearest == c).any():
+            assert got == pytest.approx(fares[nearest == c].mean(), rel=1e-9)
+        else:
+            assert got is None
