@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from zonewise.functions.time_parts import clock_text, wall_date
 
 # Largest lookup, in rows, that is shipped whole to every task.
-MAX_BROADCAST_ZONES = 1_000_000
+MAX_BROADCAST_ZONES = 100_000
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,7 @@ HEADER_ALIASES = {
 }
 
 # Most headers (one per file) that are shipped to every task.
-MAX_BROADCAST_HEADERS = 200_000
+MAX_BROADCAST_HEADERS = 50_000
 
 TRIPS_KIND = "trips"
 QUARANTINE_KIND = "quarantine"
