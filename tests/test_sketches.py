@@ -1,7 +1,6 @@
 """Sketch estimates against exact counts, within the promised error."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from zonewise.operators import graph, routes
 from zonewise.plans import estimates
