@@ -1,4 +1,4 @@
-"""Order-free comparison of a Spark result with a DuckDB reference query."""
+"""Order-free comparison of a Spark result with a DuckDB checking query."""
 
 from __future__ import annotations
 

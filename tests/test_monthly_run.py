@@ -1,5 +1,5 @@
 """The whole batch run, which builds every aggregate report from one stored
-route cube, writes the same rows as the reference SQL of each report."""
+route cube, writes the same rows as the checking SQL of each report."""
 
 import pytest
 
@@ -36,7 +36,7 @@ def test_manifest_lists_every_report(run):
 
 
 @pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_report_matches_reference(spark, odd, run, name):
+def test_report_matches_checking_sql(spark, odd, run, name):
     root, manifest = run
     schema, sql = EXPECTED[name]
     got = rep.read_report(spark, f"{root}/{name}", schema).toPandas()

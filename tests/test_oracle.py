@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same rows as DuckDB
+"""Every query with a checking SQL statement returns the same rows as DuckDB
 running that statement over the same Parquet tables, on the regular data and
 on the copy with nulls, repeated rows and repeated keys."""
 
@@ -57,14 +57,14 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_checking_sql(spark, sf001, name):
     job, sql = CASES[name]
     got = job(spark, sf001).toPandas()
     assert diff(got, duckdb_rows(sql, sf001)) is None
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_checking_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     got = job(spark, odd).toPandas()
     assert diff(got, duckdb_rows(sql, odd)) is None

@@ -151,7 +151,7 @@ LEFT JOIN (SELECT month, src, dst, avg_fare FROM ({ROUTE_METRICS_SQL}) m) f
 
 
 def top_routes_sql(k: int = 50, known_only: bool = True, high: int = HIGH_VOLUME, low: int = LOW_VOLUME) -> str:
-    """Reference SQL of :func:`top_routes` over the raw tables."""
+    """DuckDB SQL that states what :func:`top_routes` returns over the raw tables."""
     where = "WHERE src IS NOT NULL AND dst IS NOT NULL AND src NOT IN ('NV', 'NA') AND dst NOT IN ('NV', 'NA')"
     return f"""
 SELECT month, rank, src, dst, trips, avg_fare,
