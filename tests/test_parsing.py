@@ -63,3 +63,24 @@ def test_daypart_matches_hour_ranges(spark, hours):
 def test_clock_text(spark):
     df = spark.createDataFrame([(datetime(2025, 1, 2, 3, 4, 5, 678),), (None,)], "ts timestamp_ntz")
     assert [r[0] for r in df.select(clock_text("ts")).collect()] == ["03:04:05", None]
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(1, 3), st.one_of(st.none(), st.sampled_from([0.0, 1.5, 2.0, 7.0, -3.0]), st.floats(-5, 50)), st.integers(1, 4)),
+        min_size=1, max_size=150,
+    ),
+    st.integers(1, 12),
+    st.integers(1, 40),
+)
+def test_bounded_top_k_equals_plain_top_k(spark, rows, k, buckets):
+    from pyspark.sql import functions as F
+
+    from zonewise.operators.ranking import top_k, top_k_by_value
+
+    df = spark.createDataFrame(rows, "month int, v double, id int")
+    ties = [F.col("id").asc()]
+    plain = top_k(df, ["month"], [F.col("v").desc_nulls_last(), *ties], k)
+    bounded = top_k_by_value(df, ["month"], "v", ties, k, buckets=buckets)
+    assert sorted(plain.collect(), key=repr) == sorted(bounded.collect(), key=repr)

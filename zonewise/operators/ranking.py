@@ -2,9 +2,11 @@
 
 ``top_k`` filters ``row_number()`` against a literal, which Spark plans as a
 partial ``WindowGroupLimit`` before the shuffle and a final one after it: each
-task forwards at most k rows per group, so ranking a month of individual trips
-moves k rows per task instead of the month. Every ordering ends in explicit
-tie-breakers, so ranks are reproducible.
+task forwards at most k rows per group. For row-level tables (every trip of a
+month) ``top_k_by_value`` first drops, with a plain filter, every row below a
+per-group floor taken from bucket maxima, so only about k rows per group are
+ever sorted. Every ordering ends in explicit tie-breakers, so ranks are
+reproducible.
 """
 
 from __future__ import annotations
@@ -29,14 +31,44 @@ def rank_all(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Colu
     return df.withColumn(rank_col, F.row_number().over(window))
 
 
+# Buckets per group used to bound a top-k from below; more buckets give a
+# tighter bound (about k rows pass it when values do not repeat).
+BOUND_BUCKETS = 1024
+
+
+def top_k_by_value(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    measure: str,
+    tie_breakers: Sequence[Column],
+    k: int,
+    buckets: int = BOUND_BUCKETS,
+    rank_col: str = "rank",
+) -> DataFrame:
+    """Exact top ``k`` rows per group by ``measure`` descending (NULL last), for row-level tables.
+
+    Rows are hashed into ``buckets`` (at least k) buckets and each group's
+    k-th largest bucket maximum is taken as a floor: k different rows reach
+    it, so every top-k row does too. Rows below the floor are dropped by a
+    plain filter, and only the survivors are sorted and ranked. A group with
+    fewer than k non-NULL bucket maxima has no floor and keeps all its rows.
+    The result, ties included, equals ``top_k`` over the whole table.
+    """
+    n = max(int(buckets), int(k))
+    value = F.col(measure)
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(n))
+    maxima = df.where(value.isNotNull()).groupBy(*partition_by, bucket.alias("_bucket")).agg(F.max(measure).alias("_max"))
+    kth = top_k(maxima, partition_by, [F.col("_max").desc()], k, "_bucket_rank").where(F.col("_bucket_rank") == F.lit(int(k)))
+    floors = kth.select(*partition_by, F.col("_max").alias("_floor"))
+    kept = df.join(floors, list(partition_by), "left").where(F.col("_floor").isNull() | (value >= F.col("_floor")))
+    return top_k(kept.drop("_floor"), partition_by, [value.desc_nulls_last(), *tie_breakers], k, rank_col)
+
+
 def _top_trips(trips: DataFrame, lookup: ZoneLookup, measure: str, alias: str, k: int) -> DataFrame:
     # Rank on ids and the measure only, then label the few survivors.
     narrow = trips.select("month", measure, "pu_location_id", "do_location_id")
-    top = top_k(
-        narrow,
-        ["month"],
-        [F.col(measure).desc_nulls_last(), F.col("pu_location_id").asc(), F.col("do_location_id").asc()],
-        k,
+    top = top_k_by_value(
+        narrow, ["month"], measure, [F.col("pu_location_id").asc(), F.col("do_location_id").asc()], k
     )
     return label_names(top, lookup).select("month", "rank", "pu_zone", "do_zone", F.col(measure).alias(alias))
 
