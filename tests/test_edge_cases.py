@@ -132,3 +132,23 @@ def test_slice_and_peak(trips, lookup):
     assert peaks == [("afternoon", 1), ("evening", 1), ("midnight", 2), ("morning", 1)]
     with pytest.raises(ValueError):
         demand.pickup_slice(trips, lookup, 1, "Morning")
+
+
+def test_time_parts_ignore_the_session_time_zone(spark, lookup):
+    from datetime import datetime
+
+    from zonewise.sources.tables import TRIPS_SCHEMA, with_month
+
+    # 02:30 on 2025-03-09 does not exist in New York (clocks jump to 03:00).
+    row = (1, 3, 1, datetime(2025, 3, 9, 2, 30, 15), datetime(2025, 3, 9, 2, 45, 0), 1, 1.0, 1, "N", 1, 2, 1,
+           5.0, 0.0, 0.5, 0.0, 0.0, 0.3, 5.8)
+    df = with_month(spark.createDataFrame([row], TRIPS_SCHEMA))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = enrich_trips(df, lookup).first()
+        part = demand.with_daypart(df).first()["daypart"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (str(out["pu_date"]), out["pu_time"], out["do_time"]) == ("2025-03-09", "02:30:15", "02:45:00")
+    assert part == "midnight"
