@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.operators.enrich import ZoneLookup, label_names
+from zonewise.operators.ranking import top_k
 from zonewise.operators.routes import UNKNOWN_ZONES
 
 # HyperLogLog precision: 2^14 buckets, about 0.8% standard error.
@@ -21,6 +22,8 @@ HLL_LG_K = 14
 # Items a frequent-items sketch tracks; its count error stays below 3.5 / 2^14
 # of the month's trips (about 0.02%).
 TRACKED_ROUTES = 10000
+# Disjoint route slices per month, so sketches merge in many reducers, not one.
+ROUTE_SLICES = 64
 
 
 def approx_endpoint_counts(trips: DataFrame, lookup: ZoneLookup, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -46,11 +49,17 @@ def approx_top_routes(
     k: int = 50,
     tracked: int = TRACKED_ROUTES,
     unknown: Sequence[str] = UNKNOWN_ZONES,
+    slices: int = ROUTE_SLICES,
 ) -> DataFrame:
     """Each month's ``k`` heaviest routes between known zones, with estimated trips.
 
     A route is keyed by the JSON text of its two names, which keeps any
-    character in a name unambiguous.
+    character in a name unambiguous. Routes are split by hash into
+    ``slices`` disjoint slices; each (month, slice) keeps its own sketch, so
+    the merge of per-task sketches is spread over many reducers. A slice's
+    estimates err by at most its share of the month's trips times the sketch
+    error, and a route among the month's heaviest is among its slice's
+    heaviest, so the month's top ``k`` over all slices' lists keeps the bound.
     """
     named = label_names(trips.select("month", "pu_location_id", "do_location_id"), lookup)
     names = list(unknown)
@@ -58,10 +67,13 @@ def approx_top_routes(
         F.col("pu_zone").isNotNull() & F.col("do_zone").isNotNull()
         & ~F.col("pu_zone").isin(names) & ~F.col("do_zone").isin(names)
     ).select("month", F.to_json(F.array("pu_zone", "do_zone")).alias("route"))
-    top = known.groupBy("month").agg(
+    sliced = known.withColumn("slice", F.pmod(F.xxhash64("route"), F.lit(int(slices))))
+    top = sliced.groupBy("month", "slice").agg(
         F.call_function("approx_top_k", F.col("route"), F.lit(int(k)), F.lit(int(tracked))).alias("top")
     )
     items = top.select("month", F.explode("top").alias("e")).select(
-        "month", F.from_json(F.col("e.item"), "array<string>").alias("pair"), F.col("e.count").cast("bigint").alias("trips")
+        "month", F.col("e.item").alias("route"), F.col("e.count").cast("bigint").alias("trips")
     )
-    return items.select("month", F.col("pair")[0].alias("src"), F.col("pair")[1].alias("dst"), "trips")
+    best = top_k(items, ["month"], [F.col("trips").desc(), F.col("route").asc()], k)
+    pairs = best.select("month", F.from_json(F.col("route"), "array<string>").alias("pair"), "trips")
+    return pairs.select("month", F.col("pair")[0].alias("src"), F.col("pair")[1].alias("dst"), "trips")
