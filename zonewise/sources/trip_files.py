@@ -11,6 +11,7 @@ being coerced.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,18 +49,17 @@ def header_of(spark: SparkSession, path: str, quoted: bool = False) -> list[str]
     return spark.read.options(**options).csv(path).columns
 
 
-def read_trip_file(spark: SparkSession, path: str, month: int) -> DataFrame:
-    """One trip CSV file, bound by its header, every row tagged with ``month``.
+def read_trip_layout(spark: SparkSession, paths: Sequence[str], names: Sequence[str], month: int) -> DataFrame:
+    """Trip CSV files that share one header, in one scan, every row tagged with ``month``.
 
     Raises ``ValueError`` when the header does not name every trip field once.
     """
-    names = header_of(spark, path)
     canonical = [_canonical(n) for n in names]
     missing = [f for f, _ in TRIP_FIELDS if canonical.count(f) != 1]
     if missing:
-        raise ValueError(f"{path}: header does not name {', '.join(missing)} exactly once")
+        raise ValueError(f"{paths[0]}: header does not name {', '.join(missing)} exactly once")
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT, T.StringType())])
-    raw = spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
+    raw = spark.read.options(**_READ_OPTIONS).schema(schema).csv(list(paths))
     by_field = {c: n for n, c in zip(names, canonical)}
     cut = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -83,12 +83,27 @@ def read_trip_file(spark: SparkSession, path: str, month: int) -> DataFrame:
     )
 
 
-def read_trip_files(spark: SparkSession, paths_by_month: Mapping[int, str | Sequence[str]]) -> DataFrame:
-    """Every monthly file, parsed and appended: ``kind, reason, file_name, month`` and the trip fields."""
-    parts = []
-    for month, paths in sorted(paths_by_month.items()):
-        for path in [paths] if isinstance(paths, str) else paths:
-            parts.append(read_trip_file(spark, path, month))
+def read_trip_files(
+    spark: SparkSession, paths_by_month: Mapping[int, str | Sequence[str]], concurrent_headers: int = 16
+) -> DataFrame:
+    """Every monthly file, parsed and appended: ``kind, reason, file_name, month`` and the trip fields.
+
+    Each file's header is read on its own (a one-line read, up to
+    ``concurrent_headers`` at a time); files are then grouped by month and
+    header layout, and each group is read in a single scan, so the plan has
+    one scan per layout and month rather than one per file.
+    """
+    files = [
+        (int(month), path)
+        for month, paths in sorted(paths_by_month.items())
+        for path in ([paths] if isinstance(paths, str) else paths)
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_headers)) as pool:
+        headers = list(pool.map(lambda f: tuple(header_of(spark, f[1])), files))
+    groups: dict[tuple[int, tuple[str, ...]], list[str]] = {}
+    for (month, path), names in zip(files, headers):
+        groups.setdefault((month, names), []).append(path)
+    parts = [read_trip_layout(spark, paths, names, month) for (month, names), paths in groups.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
