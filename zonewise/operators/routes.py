@@ -91,14 +91,23 @@ def join_route_metrics(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, ["month", "src", "dst"], "left")
 
 
-def route_metrics_joined(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
-    """Trip counts joined with mean fares, both from the same id-pair aggregate."""
-    totals = id_route_totals(trips)
-    counts = name_routes(totals, lookup).select("month", "src", "dst", "trips")
-    fares = name_routes(totals, lookup).select("month", "src", "dst", "avg_fare")
+def metrics_joined(metrics: DataFrame) -> DataFrame:
+    """Join a route metrics table's counts with its own mean fares by plain equality."""
+    counts = metrics.select("month", "src", "dst", "trips")
+    fares = metrics.select("month", "src", "dst", "avg_fare")
     return join_route_metrics(counts, fares).select("month", "src", "dst", "trips", "avg_fare")
 
 
+def route_metrics_joined(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
+    """Trip counts joined with mean fares by plain equality.
+
+    Both sides come from one route aggregate; callers reading large tables
+    should pass a stored or checkpointed metrics table to :func:`metrics_joined`
+    so the trips are scanned once.
+    """
+    return metrics_joined(route_metrics(trips, lookup))
+
+
 def known_routes(routes: DataFrame, unknown: Sequence[str] = UNKNOWN_ZONES) -> DataFrame:
     """Drop routes with a NULL or unknown-zone end."""
     names = list(unknown)

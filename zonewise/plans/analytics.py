@@ -56,9 +56,14 @@ def route_max_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_metrics_joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route counts left-joined with route mean fares by plain equality."""
+    """Route counts left-joined with route mean fares by plain equality.
+
+    The route metrics (bounded by month and name pairs) are checkpointed once,
+    so both sides of the join read them instead of scanning the trips twice.
+    """
     trips, lookup = inputs(spark, data_dir)
-    return routes.route_metrics_joined(trips, lookup)
+    work_root(spark)
+    return routes.metrics_joined(routes.route_metrics(trips, lookup).checkpoint())
 
 
 def top_routes_unfiltered(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
