@@ -46,25 +46,31 @@ def labelled_edges(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
 def graph_summary(trips: DataFrame) -> DataFrame:
     """Per month: id vertices, trip edges, distinct id edges and source rows.
 
-    ``source_rows`` is counted from the trips independently of the edge
-    aggregate, so the two totals check each other.
+    One chain over the weighted edges gives the graph sizes: each edge row
+    sends its weight and a distinct-edge mark with its source end and nothing
+    with its destination end, so per-vertex sums add up to the month's totals
+    while the vertex rows count the vertices. ``source_rows`` is counted from
+    the trips on their own (a one-column scan), so the two totals check each
+    other.
     """
     edges = weighted_edges_by_id(trips)
-    sizes = edges.groupBy("month").agg(
-        F.count(F.lit(1)).alias("distinct_edges"), F.sum("weight").alias("edges")
-    )
-    verts = (
-        edges.select("month", F.explode(F.array("src", "dst")).alias("location_id"))
-        .distinct()
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("vertices"))
+    ends = edges.select(
+        "month",
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("id"), F.col("weight").alias("w"), F.lit(1).alias("e")),
+                F.struct(F.col("dst").alias("id"), F.lit(0).cast("bigint").alias("w"), F.lit(0).alias("e")),
+            )
+        ).alias("end"),
+    ).select("month", "end.*")
+    per_vertex = ends.groupBy("month", "id").agg(F.sum("w").alias("w"), F.sum("e").alias("e"))
+    sizes = per_vertex.groupBy("month").agg(
+        F.count(F.lit(1)).alias("vertices"),
+        F.sum("w").alias("edges"),
+        F.sum("e").cast("bigint").alias("distinct_edges"),
     )
     rows = trips.groupBy("month").agg(F.count(F.lit(1)).alias("source_rows"))
-    return (
-        sizes.join(verts, "month")
-        .join(rows, "month")
-        .select("month", "vertices", "edges", "distinct_edges", "source_rows")
-    )
+    return sizes.join(rows, "month").select("month", "vertices", "edges", "distinct_edges", "source_rows")
 
 
 def endpoint_roles(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
