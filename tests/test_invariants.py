@@ -53,3 +53,12 @@ def test_results_do_not_depend_on_partitioning(data):
     ta = routes.top_routes(routes.route_metrics(trips, lookup)).select("month", "rank", "src", "dst", "trips")
     tb = routes.top_routes(routes.route_metrics(shuffled, lookup)).select("month", "rank", "src", "dst", "trips")
     assert ta.exceptAll(tb).count() == 0
+
+
+def test_shared_top_trip_lists_equal_the_single_lists(data):
+    from zonewise.operators import ranking
+
+    trips, lookup = data
+    longest, priciest = ranking.top_trip_lists(trips, lookup, k=10)
+    for shared, single in ((longest, ranking.longest_trips(trips, lookup)), (priciest, ranking.priciest_trips(trips, lookup))):
+        assert shared.exceptAll(single).count() == 0 and single.exceptAll(shared).count() == 0

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewise.operators.enrich import ZoneLookup, label_names
+from zonewise.session import work_root
 
 
 def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -73,6 +74,39 @@ def _top_trips(trips: DataFrame, lookup: ZoneLookup, measure: str, alias: str, k
     return label_names(top, lookup).select("month", "rank", "pu_zone", "do_zone", F.col(measure).alias(alias))
 
 
+def _floors(df: DataFrame, measures: Sequence[str], k: int, buckets: int) -> DataFrame:
+    """Per month, each measure's k-th largest bucket maximum (NULL when fewer than k exist)."""
+    n = max(int(buckets), int(k))
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(n))
+    maxima = df.groupBy("month", bucket.alias("_bucket")).agg(*[F.max(m).alias(f"_max_{m}") for m in measures])
+    floors = None
+    for m in measures:
+        kth = top_k(maxima, ["month"], [F.col(f"_max_{m}").desc_nulls_last()], k, "_r").where(F.col("_r") == F.lit(int(k)))
+        one = kth.select("month", F.col(f"_max_{m}").alias(f"_floor_{m}"))
+        floors = one if floors is None else floors.join(one, "month", "full")
+    return floors
+
+
+def top_trip_lists(trips: DataFrame, lookup: ZoneLookup, k: int = 10, buckets: int = BOUND_BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """The longest and the priciest trips of each month from two narrow scans.
+
+    One aggregate gives both floors, one filtered scan keeps every trip that
+    reaches either floor, and that small survivor table is checkpointed and
+    ranked twice. Results equal :func:`longest_trips` and :func:`priciest_trips`.
+    """
+    work_root(trips.sparkSession)
+    narrow = trips.select("month", "trip_distance", "total_amount", "pu_location_id", "do_location_id")
+    floors = _floors(narrow, ["trip_distance", "total_amount"], k, buckets)
+    reach = [F.col(f"_floor_{m}").isNull() | (F.col(m) >= F.col(f"_floor_{m}")) for m in ("trip_distance", "total_amount")]
+    survivors = narrow.join(floors, "month", "left").where(reach[0] | reach[1]).select(*narrow.columns).checkpoint()
+    ties = [F.col("pu_location_id").asc(), F.col("do_location_id").asc()]
+    lists = []
+    for measure, alias in (("trip_distance", "max_distance"), ("total_amount", "max_fare")):
+        top = top_k(survivors, ["month"], [F.col(measure).desc_nulls_last(), *ties], k)
+        lists.append(label_names(top, lookup).select("month", "rank", "pu_zone", "do_zone", F.col(measure).alias(alias)))
+    return lists[0], lists[1]
+
+
 def longest_trips(trips: DataFrame, lookup: ZoneLookup, k: int = 10) -> DataFrame:
     """The ``k`` longest individual trips of each month; repeated records rank separately."""
     return _top_trips(trips, lookup, "trip_distance", "max_distance", k)

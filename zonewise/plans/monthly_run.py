@@ -8,8 +8,8 @@ is built in a single scan with a map-side partial aggregate, so its size is
 bounded by months x dayparts x id pairs whatever the number of trips. It is
 written to the run folder and read back, which cuts the lineage: every report
 after it reads the small cube, not the trips. The two top-trip lists need
-individual trips and take one narrow scan each; the clustering reads January
-only.
+individual trips and share two narrow scans (a floor aggregate and a filtered
+pass, see ``ranking.top_trip_lists``); the clustering reads January only.
 """
 
 from __future__ import annotations
@@ -53,6 +53,7 @@ def monthly_reports(cube: DataFrame, trips: DataFrame, lookup: ZoneLookup) -> di
     zone_counts = demand.pickup_counts(cube, lookup, weight="trips")
     daypart_counts = demand.pickup_counts(cube, lookup, ["daypart"], weight="trips")
     january = metrics.where(F.col("month") == F.lit(GRAPH_MONTH))
+    longest, priciest = ranking.top_trip_lists(trips, lookup)
     return {
         "route_graph": (routes.route_stats_from(metrics), rep.ROUTE_GRAPH, ["month", F.desc("trips"), "src", "dst"], False),
         "busiest_routes": (routes.top_routes(metrics), rep.TOP_ROUTES, ["rank"], True),
@@ -66,8 +67,8 @@ def monthly_reports(cube: DataFrame, trips: DataFrame, lookup: ZoneLookup) -> di
             rep.DAYPART_PICKUPS, ["month", "rank"], False,
         ),
         "top_daypart_zones": (demand.top_zones_by_daypart(daypart_counts), rep.TOP_DAYPART_ZONES, ["month", "daypart", "rank"], False),
-        "longest_trips": (ranking.longest_trips(trips, lookup), rep.LONGEST_TRIPS, ["month", "rank"], False),
-        "priciest_trips": (ranking.priciest_trips(trips, lookup), rep.PRICIEST_TRIPS, ["month", "rank"], False),
+        "longest_trips": (longest, rep.LONGEST_TRIPS, ["month", "rank"], False),
+        "priciest_trips": (priciest, rep.PRICIEST_TRIPS, ["month", "rank"], False),
         "zone_vertices": (
             january.select(F.explode(F.array("src", "dst")).alias("zone")).distinct(),
             rep.ZONE_VERTICES, [F.asc_nulls_last("zone")], False,
