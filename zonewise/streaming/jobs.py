@@ -129,8 +129,14 @@ def start_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict | No
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        parsed = trip_csv.parse_lines(batch)
-        committed.append_attempt(parsed, out, {"batch_id": int(batch_id)}, partition_by=("kind", "month"))
+        # Parsing counts the batch's headers before writing, so the batch is
+        # read twice; keep it for the length of this call.
+        batch.persist()
+        try:
+            parsed = trip_csv.parse_lines(batch)
+            committed.append_attempt(parsed, out, {"batch_id": int(batch_id)}, partition_by=("kind", "month"))
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
