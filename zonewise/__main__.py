@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName("zonewise").getOrCreate()
+    spark = SparkSession.builder.appName("zonewise").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "monthly-run":
         monthly_run.monthly_reports_run(spark, args.data_dir, args.out_dir).show(truncate=False)
     else:
