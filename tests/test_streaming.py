@@ -73,3 +73,15 @@ def test_stream_reads_only_the_named_table(spark, sf001):
     trips = read_trips(spark, table_path(sf001, "taxi_trips"))
     counts = jobs.streaming_zone_pickups(spark, sf001)
     assert counts.agg(F.sum("trips")).first()[0] == trips.count()
+
+
+def test_route_counter_on_odd_rows(spark, odd, tmp_path):
+    source, run = str(tmp_path / "incoming"), str(tmp_path / "run")
+    trips = spark.read.parquet(table_path(odd, "taxi_trips"))
+    for step, months in enumerate(PARTS):
+        _arrive(spark, trips, source, months, step)
+    result = jobs.run_counter(
+        spark, f"{source}/*", table_path(odd, "taxi_zones"), jobs.route_stat_counts, jobs.ROUTE_STATS,
+        f"{run}/counts", f"{run}/checkpoint", max_files_per_trigger=2,
+    )
+    assert diff(result.toPandas(), duckdb_rows(routes.ROUTE_GRAPH_SQL, odd)) is None
