@@ -152,3 +152,15 @@ def test_time_parts_ignore_the_session_time_zone(spark, lookup):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (str(out["pu_date"]), out["pu_time"], out["do_time"]) == ("2025-03-09", "02:30:15", "02:45:00")
     assert part == "midnight"
+
+
+def test_endpoint_sets_by_role(trips, lookup):
+    origins = rows(graph.endpoints(trips, lookup, "origin").where("month = 1"), "zone")
+    dests = rows(graph.endpoints(trips, lookup, "destination").where("month = 1"), "zone")
+    assert origins == sorted([("Alpha",), ("Beta",), ("NV",), (None,)], key=repr)
+    assert dests == sorted([("Alpha",), ("Beta",), ("NV",), ("NA",)], key=repr)
+    both = graph.union_endpoints(
+        graph.endpoints(trips, lookup, "origin").where("month = 1").select("zone"),
+        graph.endpoints(trips, lookup, "destination").where("month = 1").select("zone"),
+    )
+    assert rows(both, "zone") == rows(graph.name_vertices(trips, lookup).where("month = 1"), "zone")

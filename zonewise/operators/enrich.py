@@ -75,6 +75,29 @@ def label_names(df: DataFrame, lookup: ZoneLookup, pu_col: str = "pu_location_id
     return label(out, lookup, do_col, "do").drop("do_zone_id")
 
 
+# Columns an analysis row leaves out.
+PRUNED_COLUMNS = ("vendor_id", "store_and_fwd_flag", "improvement_surcharge", "record_id")
+# Source names renamed in the analysis schema.
+ANALYSIS_NAMES = {
+    "trip_distance": "distance",
+    "ratecode_id": "rate_code",
+    "fare_amount": "fare",
+    "tip_amount": "tip",
+    "tolls_amount": "toll",
+    "total_amount": "total_fare",
+}
+
+
+def prune_trips(trips: DataFrame) -> DataFrame:
+    """Drop the columns no analysis uses: vendor, store-and-forward flag, surcharge, record id."""
+    return trips.drop(*PRUNED_COLUMNS)
+
+
+def normalize_trips(trips: DataFrame) -> DataFrame:
+    """Rename source columns to the analysis schema (distance, rate_code, fare, tip, toll, total_fare)."""
+    return trips.withColumnsRenamed(ANALYSIS_NAMES)
+
+
 # Output columns of an enriched trip, in order.
 ENRICHED_COLUMNS = (
     "month", "pu_zone_id", "pu_borough", "pu_zone", "do_zone_id", "do_borough", "do_zone",
@@ -91,22 +114,14 @@ def enrich_trips(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
     """
     fields = ("borough", "zone")
     labelled = label(label(trips, lookup, "pu_location_id", "pu", fields), lookup, "do_location_id", "do", fields)
-    return labelled.select(
-        "month", "pu_zone_id", "pu_borough", "pu_zone", "do_zone_id", "do_borough", "do_zone",
-        "passenger_count",
-        F.col("trip_distance").alias("distance"),
-        F.col("ratecode_id").alias("rate_code"),
-        "pu_location_id", "do_location_id", "payment_type",
-        F.col("fare_amount").alias("fare"),
-        "extra", "mta_tax",
-        F.col("tip_amount").alias("tip"),
-        F.col("tolls_amount").alias("toll"),
-        F.col("total_amount").alias("total_fare"),
+    timed = labelled.select(
+        "*",
         wall_date("tpep_pickup_datetime").alias("pu_date"),
         clock_text("tpep_pickup_datetime").alias("pu_time"),
         wall_date("tpep_dropoff_datetime").alias("do_date"),
         clock_text("tpep_dropoff_datetime").alias("do_time"),
     )
+    return normalize_trips(prune_trips(timed)).select(*ENRICHED_COLUMNS)
 
 
 ENRICHED_TRIPS_SQL = """

@@ -115,6 +115,18 @@ def endpoint_counts(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
     )
 
 
+def endpoints(trips: DataFrame, lookup: ZoneLookup, role: str = "origin") -> DataFrame:
+    """Distinct zone names per month in one role, ``origin`` or ``destination``; NULL once."""
+    if role not in ("origin", "destination"):
+        raise ValueError("role must be 'origin' or 'destination'")
+    return endpoint_roles(trips, lookup).where(F.col(role)).select("month", "zone")
+
+
+def name_vertices(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
+    """Zone names at either end of a trip, per month: the name-keyed vertex set."""
+    return endpoint_roles(trips, lookup).select("month", "zone")
+
+
 def union_endpoints(origins: DataFrame, destinations: DataFrame) -> DataFrame:
     """Set union of two single-column name tables; NULL stays one value."""
     return origins.unionByName(destinations).distinct()
