@@ -24,6 +24,8 @@ HLL_LG_K = 14
 TRACKED_ROUTES = 10000
 # Disjoint route slices per month, so sketches merge in many reducers, not one.
 ROUTE_SLICES = 64
+# KLL sketch size for fare quantiles; its normalized rank error is about 1%.
+FARE_SKETCH_K = 400
 
 
 def approx_endpoint_counts(trips: DataFrame, lookup: ZoneLookup, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -77,3 +79,30 @@ def approx_top_routes(
     best = top_k(items, ["month"], [F.col("trips").desc(), F.col("route").asc()], k)
     pairs = best.select("month", F.from_json(F.col("route"), "array<string>").alias("pair"), "trips")
     return pairs.select("month", F.col("pair")[0].alias("src"), F.col("pair")[1].alias("dst"), "trips")
+
+
+def route_fare_quantiles(
+    trips: DataFrame, lookup: ZoneLookup, quantiles: Sequence[float] = (0.5, 0.9), k: int = FARE_SKETCH_K
+) -> DataFrame:
+    """Trips and approximate total-fare quantiles per month and pair of zone names.
+
+    A KLL sketch of total fares is built per (month, id pair) in the partial
+    aggregate, labelled, and merged by names, so ids sharing a name combine
+    without any trip crossing the shuffle. Returns ``month, src, dst, trips``
+    and one ``fare_pNN`` column per quantile (NULL when a route has no fare).
+    """
+    by_ids = trips.groupBy("month", "pu_location_id", "do_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.kll_sketch_agg_double("total_amount", k).alias("sketch")
+    )
+    named = label_names(by_ids, lookup)
+    merged = named.groupBy("month", F.col("pu_zone").alias("src"), F.col("do_zone").alias("dst")).agg(
+        F.sum("trips").alias("trips"), F.kll_merge_agg_double("sketch", k).alias("sketch")
+    )
+    has_fares = F.kll_sketch_get_n_double("sketch") > 0
+    return merged.select(
+        "month", "src", "dst", "trips",
+        *[
+            F.when(has_fares, F.kll_sketch_get_quantile_double("sketch", F.lit(float(q)))).alias(f"fare_p{round(q * 100):02d}")
+            for q in quantiles
+        ],
+    )

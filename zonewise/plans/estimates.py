@@ -18,3 +18,9 @@ def approx_top_routes(spark: SparkSession, data_dir: str, k: int = 50) -> DataFr
     """Estimated heaviest known routes per month."""
     trips, lookup = inputs(spark, data_dir)
     return sketches.approx_top_routes(trips, lookup, k)
+
+
+def route_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile total fare per month and route, from mergeable sketches."""
+    trips, lookup = inputs(spark, data_dir)
+    return sketches.route_fare_quantiles(trips, lookup)
