@@ -85,3 +85,16 @@ def test_route_counter_on_odd_rows(spark, odd, tmp_path):
         f"{run}/counts", f"{run}/checkpoint", max_files_per_trigger=2,
     )
     assert diff(result.toPandas(), duckdb_rows(routes.ROUTE_GRAPH_SQL, odd)) is None
+
+
+def test_ingest_stream_on_odd_lines(spark, odd, tmp_path):
+    source, run = str(tmp_path / "incoming"), str(tmp_path / "run")
+    lines = spark.read.schema(CSV_LINES_SCHEMA).parquet(table_path(odd, "trip_csv_lines"))
+    for step, row in enumerate(lines.select("file_name").distinct().collect()):
+        # Each arriving Parquet file carries one whole CSV file.
+        lines.where(F.col("file_name") == row[0]).coalesce(1).write.parquet(f"{source}/arrival-{step}")
+    got = jobs.run_ingest(spark, f"{source}/*", f"{run}/tables", f"{run}/checkpoint", max_files_per_trigger=2)
+    from zonewise.plans.ingest import ingest_lines
+
+    expected, _ = ingest_lines(spark, lines, str(tmp_path / "batch"))
+    assert diff(got.toPandas(), expected.toPandas()) is None
