@@ -16,6 +16,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from zonewise.session import fresh_dir
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 FRAME_TOKENS = 1 << 18
-MAX_CACHED_CHUNKS = 600_000
+MAX_CACHED_CHUNKS = 1_000_000
 # Magic numbers of the zstandard format: a skippable frame, the seek table's frame and its footer.
 DOCUMENTS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
@@ -42,8 +43,8 @@ HAS_CHECKSUMS = 0x80
 class ChunkEncoder(dict):
     """The token ids of texts, put together from those of their parts between spaces.
 
-    The tokenizer never joins text across a space, so a part has the same ids anywhere; parts
-    seen lately are not encoded again.
+    The tokenizer never joins text across a space, nor letters with a comma or full stop, and it
+    ignores case. So a part has the same ids anywhere, and parts seen lately are not encoded again.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -51,18 +52,30 @@ class ChunkEncoder(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        word = chunk.rstrip(",.")
+        # Beyond the Latin letters, lower case can depend on the letters around.
+        if word.isalpha() and (word.isascii() or max(word) < "\u0130") and (plain := word.lower()) != chunk:
+            packed = self[plain] + (self[chunk[len(word) :]] if len(word) < len(chunk) else b"")
+        else:
+            ids = self.tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= 64:
             if len(self) >= MAX_CACHED_CHUNKS:
                 self.clear()
-            self[chunk] = ids
-        return ids
+            self[chunk] = packed
+        return packed
 
     def encode(self, text: str | None) -> np.ndarray:
         chunks = (text or "").replace("\n", " ").split(" ")
         return np.frombuffer(b"".join(map(self.__getitem__, chunks)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> ChunkEncoder:
+    """The encoder of this Python process, which its tasks share one after another."""
+    return ChunkEncoder(Tokenizer.from_str(tokenizer_json))
+
+
 class TokenFileWriter:
     """Collects documents and gives the file's content as a list of parts."""
 
@@ -146,7 +159,7 @@ class TokenFileReader:
 
 def _writer(tokenizer_json, folder: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = ChunkEncoder(Tokenizer.from_str(tokenizer_json.value)), TokenFileWriter()
+        encoder, writer = encoder_of(tokenizer_json.value), TokenFileWriter()
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 writer.add(doc_id, np.append(encoder.encode(text), np.uint32(END_ID)))
