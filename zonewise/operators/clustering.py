@@ -3,8 +3,9 @@
 Fourteen features describe a trip: passengers, distance, rate code, both
 location ids, payment type, the six amounts, its month and its pickup hour.
 Rows with a NULL feature are left out. Lloyd iterations run until no centre
-moves (tolerance 0), so every trip's nearest centre is its own and every
-centre is the mean of its trips. Cluster numbers are arbitrary labels.
+moves by more than the order of summation may shift it, so every trip's nearest
+centre is its own and every centre is the mean of its trips; a fit that has not
+settled is an error. Cluster numbers are arbitrary labels.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ FEATURES_WITHOUT_HOUR = FEATURES[:-1]
 SEGMENTS = 3
 SEED = 1
 MAX_ITERATIONS = 200
+TOLERANCE = 1e-6
 
 
 def trip_features(trips: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
@@ -38,10 +40,16 @@ def trip_features(trips: DataFrame, columns: Sequence[str] = FEATURES) -> DataFr
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(complete)
 
 
-def fit_segments(features: DataFrame, k: int = SEGMENTS, seed: int = SEED, max_iter: int = MAX_ITERATIONS, tol: float = 0.0) -> KMeansModel:
-    """Fit k-means (k-means|| start, Euclidean) until the centres stop moving."""
+def fit_segments(features: DataFrame, k: int = SEGMENTS, seed: int = SEED, max_iter: int = MAX_ITERATIONS, tol: float = TOLERANCE) -> KMeansModel:
+    """Fit k-means (k-means|| start, Euclidean) until the centres stop moving.
+
+    Raises an error if they still move after ``max_iter`` rounds.
+    """
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster")
-    return km.fit(features)
+    model = km.fit(features)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means has not settled after {max_iter} iterations; raise max_iter")
+    return model
 
 
 def assign_segments(model: KMeansModel, features: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def daypart_chart_data(top_by_daypart: DataFrame) -> DataFrame:
 
 def leaderboard_wide(top: DataFrame, months: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
     """Monthly leaderboards side by side: one row per rank, a zone and count per month."""
-    wide = top.groupBy("rank").pivot("month", list(months)).agg(
+    wide = top.where(F.col("month").isin(list(months))).groupBy("rank").pivot("month", list(months)).agg(
         F.first("pu_zone").alias("zone"), F.first("trips").alias("trips")
     )
     cols = [F.col("rank")]

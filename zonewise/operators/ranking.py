@@ -61,7 +61,8 @@ def top_k_by_value(
     maxima = df.where(value.isNotNull()).groupBy(*partition_by, bucket.alias("_bucket")).agg(F.max(measure).alias("_max"))
     kth = top_k(maxima, partition_by, [F.col("_max").desc()], k, "_bucket_rank").where(F.col("_bucket_rank") == F.lit(int(k)))
     floors = kth.select(*partition_by, F.col("_max").alias("_floor"))
-    kept = df.join(floors, list(partition_by), "left").where(F.col("_floor").isNull() | (value >= F.col("_floor")))
+    # One row for each group, so the rows themselves stay where they are.
+    kept = df.join(F.broadcast(floors), list(partition_by), "left").where(F.col("_floor").isNull() | (value >= F.col("_floor")))
     return top_k(kept.drop("_floor"), partition_by, [value.desc_nulls_last(), *tie_breakers], k, rank_col)
 
 
@@ -79,12 +80,10 @@ def _floors(df: DataFrame, measures: Sequence[str], k: int, buckets: int) -> Dat
     n = max(int(buckets), int(k))
     bucket = F.pmod(F.xxhash64(*df.columns), F.lit(n))
     maxima = df.groupBy("month", bucket.alias("_bucket")).agg(*[F.max(m).alias(f"_max_{m}") for m in measures])
-    floors = None
-    for m in measures:
-        kth = top_k(maxima, ["month"], [F.col(f"_max_{m}").desc_nulls_last()], k, "_r").where(F.col("_r") == F.lit(int(k)))
-        one = kth.select("month", F.col(f"_max_{m}").alias(f"_floor_{m}"))
-        floors = one if floors is None else floors.join(one, "month", "full")
-    return floors
+    # A month has at most n maxima, so their sorted lists are small.
+    lists = [F.sort_array(F.collect_list(f"_max_{m}"), asc=False) for m in measures]
+    kth = [F.try_element_at(found, F.lit(int(k))).alias(f"_floor_{m}") for m, found in zip(measures, lists, strict=True)]
+    return maxima.groupBy("month").agg(*kth)
 
 
 def top_trip_lists(trips: DataFrame, lookup: ZoneLookup, k: int = 10, buckets: int = BOUND_BUCKETS) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +97,7 @@ def top_trip_lists(trips: DataFrame, lookup: ZoneLookup, k: int = 10, buckets: i
     narrow = trips.select("month", "trip_distance", "total_amount", "pu_location_id", "do_location_id")
     floors = _floors(narrow, ["trip_distance", "total_amount"], k, buckets)
     reach = [F.col(f"_floor_{m}").isNull() | (F.col(m) >= F.col(f"_floor_{m}")) for m in ("trip_distance", "total_amount")]
-    survivors = narrow.join(floors, "month", "left").where(reach[0] | reach[1]).select(*narrow.columns).checkpoint()
+    survivors = narrow.join(F.broadcast(floors), "month", "left").where(reach[0] | reach[1]).select(*narrow.columns).checkpoint()
     ties = [F.col("pu_location_id").asc(), F.col("do_location_id").asc()]
     lists = []
     for measure, alias in (("trip_distance", "max_distance"), ("total_amount", "max_fare")):

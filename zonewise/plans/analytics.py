@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonewise.functions.tiers import HIGH_VOLUME, LOW_VOLUME
 from zonewise.operators import demand, flows, graph, routes
 from zonewise.operators.enrich import enrich_trips
 from zonewise.plans.reports import inputs
@@ -72,7 +73,9 @@ def top_routes_unfiltered(spark: SparkSession, data_dir: str, k: int = 50) -> Da
     return routes.top_routes(routes.route_metrics(trips, lookup), k=k, known_only=False)
 
 
-def known_top_routes(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+def known_top_routes(
+    spark: SparkSession, data_dir: str, k: int = 50, high: int = HIGH_VOLUME, low: int = LOW_VOLUME
+) -> DataFrame:
     """Top routes per month between known zones, the input of the chord chart.
 
     The result (at most ``k`` rows per month) is checkpointed into the shared
@@ -82,7 +85,7 @@ def known_top_routes(spark: SparkSession, data_dir: str, k: int = 50) -> DataFra
     """
     trips, lookup = inputs(spark, data_dir)
     work_root(spark)
-    return routes.top_routes(routes.route_metrics(trips, lookup), k=k, known_only=True).checkpoint()
+    return routes.top_routes(routes.route_metrics(trips, lookup), k=k, known_only=True, high=high, low=low).checkpoint()
 
 
 def vertex_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +108,9 @@ def zone_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.zone_flow(known_top_routes(spark, data_dir))
 
 
-def zone_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arc colour tier per zone of the top routes."""
-    return flows.zone_tier(known_top_routes(spark, data_dir))
+def zone_tier(spark: SparkSession, data_dir: str, high: int = HIGH_VOLUME, low: int = LOW_VOLUME) -> DataFrame:
+    """Arc colour tier per zone of the top routes; ``high`` and ``low`` bound the tiers."""
+    return flows.zone_tier(known_top_routes(spark, data_dir, high=high, low=low))
 
 
 def two_way_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +118,11 @@ def two_way_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.two_way_flows(known_top_routes(spark, data_dir))
 
 
-def chord_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def chord_chart_data(
+    spark: SparkSession, data_dir: str, label_threshold: int = flows.LABEL_INBOUND_TRIPS
+) -> DataFrame:
     """Everything the chord chart draws per zone and month."""
-    return flows.chord_chart_data(known_top_routes(spark, data_dir))
+    return flows.chord_chart_data(known_top_routes(spark, data_dir), label_threshold)
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,10 +157,10 @@ def endpoint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.endpoint_counts(trips, lookup)
 
 
-def pickup_slice(spark: SparkSession, data_dir: str, month: int = 1, part: str = "morning") -> DataFrame:
+def pickup_slice(spark: SparkSession, data_dir: str, month: int = 1, daypart: str = "morning") -> DataFrame:
     """Pickups per zone in one month and time of day."""
     trips, lookup = inputs(spark, data_dir)
-    return demand.pickup_slice(trips, lookup, month, part)
+    return demand.pickup_slice(trips, lookup, month, daypart)
 
 
 def slice_peak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,10 +181,12 @@ def zone_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return demand.zone_share(demand.top_zones(demand.zone_pickups(trips, lookup), k))
 
 
-def bubble_chart_data(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def bubble_chart_data(
+    spark: SparkSession, data_dir: str, k: int = 20, threshold: int = demand.MAJOR_ZONE_PICKUPS
+) -> DataFrame:
     """Top zones with share and major flag, as the bubble chart draws them."""
     trips, lookup = inputs(spark, data_dir)
-    return demand.bubble_chart_data(demand.top_zones(demand.zone_pickups(trips, lookup), k))
+    return demand.bubble_chart_data(demand.top_zones(demand.zone_pickups(trips, lookup), k), threshold)
 
 
 def daypart_chart_data(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

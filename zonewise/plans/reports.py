@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewise.functions.tiers import HIGH_VOLUME, LOW_VOLUME
 from zonewise.operators import demand, graph, ranking, routes
 from zonewise.operators.enrich import ZoneLookup, check_zones
 from zonewise.session import fresh_dir
@@ -36,10 +37,12 @@ def route_graph_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return rep.read_report(spark, path, rep.ROUTE_GRAPH)
 
 
-def busiest_routes_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 50) -> DataFrame:
+def busiest_routes_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 50, high: int = HIGH_VOLUME, low: int = LOW_VOLUME
+) -> DataFrame:
     """Top routes between known zones per month with tier, one CSV per month."""
     trips, lookup = inputs(spark, data_dir)
-    df = routes.top_routes(routes.route_metrics(trips, lookup), k=k, known_only=True)
+    df = routes.top_routes(routes.route_metrics(trips, lookup), k=k, known_only=True, high=high, low=low)
     path = rep.write_report_by_month(df, _target(spark, out_dir, "busiest_routes"), ["rank"])
     return rep.read_report(spark, path, rep.TOP_ROUTES)
 
@@ -112,7 +115,4 @@ def route_edges_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def report_read_back(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 50) -> DataFrame:
     """Write the per-month busiest-routes reports, then read all month files back with declared types."""
-    trips, lookup = inputs(spark, data_dir)
-    df = routes.top_routes(routes.route_metrics(trips, lookup), k=k, known_only=True)
-    path = rep.write_report_by_month(df, _target(spark, out_dir, "busiest_routes"), ["rank"])
-    return rep.read_report(spark, path, rep.TOP_ROUTES)
+    return busiest_routes_report(spark, data_dir, out_dir, k)

@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 DATA = "data"
 COMMITS = "commits"
 ATTEMPT = "attempt"
+# Up to this many current attempts are named in the scan's filter; more are joined.
+MAX_LITERAL_ATTEMPTS = 1000
 
 
 def new_attempt(order: int | None = None) -> str:
@@ -73,4 +75,8 @@ def read_committed(spark: SparkSession, root: str, schema: T.StructType, scope_c
     commits = spark.read.parquet(f"{root}/{COMMITS}")
     chosen = commits.groupBy(*scope_cols).agg(F.max(ATTEMPT).alias(ATTEMPT))
     data = spark.read.schema(schema).parquet(f"{root}/{DATA}")
+    newest = [row[ATTEMPT] for row in chosen.select(ATTEMPT).limit(MAX_LITERAL_ATTEMPTS + 1).collect()]
+    if len(newest) <= MAX_LITERAL_ATTEMPTS:
+        # Attempt ids are unique, and as literals they keep superseded folders out of the scan.
+        return data.where(F.col(ATTEMPT).isin(newest)).drop(ATTEMPT)
     return data.join(chosen, [*scope_cols, ATTEMPT], "left_semi").drop(ATTEMPT)

@@ -67,6 +67,12 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def streamed_path(data_dir: str, table: str) -> str:
+    """The table's location as a pattern, which a stream accepts for a single file and a folder alike."""
+    path = table_path(data_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, cast to their declared types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -102,7 +102,7 @@ def parse_lines(lines: DataFrame, max_broadcast_headers: int = MAX_BROADCAST_HEA
     """Every non-blank line after a header, parsed.
 
     Returns ``kind`` ('trips' or 'quarantine'), ``reason`` (NULL for trips),
-    the key, ``month`` from the file name, the original ``line`` and the typed
+    the key, ``month`` from the file name, the original ``line`` (NULL on trips) and the typed
     trip fields (NULL on quarantined lines).
     """
     head = headers(lines)
@@ -145,7 +145,7 @@ def parse_lines(lines: DataFrame, max_broadcast_headers: int = MAX_BROADCAST_HEA
         "file_name",
         "line_number",
         file_month(F.col("file_name")).alias("month"),
-        "line",
+        F.when(~valid, F.col("line")).alias("line"),
         *[F.when(valid, F.col(f"val_{name}")).cast(dtype).alias(name) for name, dtype in TRIP_FIELDS],
     )
 

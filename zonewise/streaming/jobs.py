@@ -22,7 +22,7 @@ from zonewise.operators.demand import with_daypart
 from zonewise.operators.enrich import ZoneLookup, check_zones, label, label_names
 from zonewise.sources import committed, trip_csv
 from zonewise.session import fresh_dir
-from zonewise.sources.tables import CSV_LINES, TRIPS, ZONES, read_zones, table_path
+from zonewise.sources.tables import CSV_LINES, TRIPS, ZONES, read_zones, streamed_path, table_path
 from zonewise.streaming.sources import stream_csv_lines, stream_trips
 
 
@@ -95,8 +95,8 @@ def run_counter(
 def _counter(spark: SparkSession, data_dir: str, run_dir: str | None, build, columns: str, name: str) -> DataFrame:
     run = run_dir or fresh_dir(spark, "streams", name)
     return run_counter(
-        spark, data_dir, table_path(data_dir, ZONES), build, columns,
-        out=f"{run}/counts", checkpoint=f"{run}/checkpoint", file_glob=f"{TRIPS}.parquet",
+        spark, streamed_path(data_dir, TRIPS), table_path(data_dir, ZONES), build, columns,
+        out=f"{run}/counts", checkpoint=f"{run}/checkpoint",
     )
 
 
@@ -161,4 +161,4 @@ def run_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, file
 def streaming_trip_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the ``trip_csv_lines`` files of a data folder through the ingest."""
     run = run_dir or fresh_dir(spark, "streams", "trip_ingest")
-    return run_ingest(spark, data_dir, f"{run}/tables", f"{run}/checkpoint", file_glob=f"{CSV_LINES}.parquet")
+    return run_ingest(spark, streamed_path(data_dir, CSV_LINES), f"{run}/tables", f"{run}/checkpoint")
