@@ -32,6 +32,8 @@ FACTORS = 8
 # Learning reads about this many labelled documents at most; scoring reads all documents.
 TRAINING_DOCUMENTS = 12_000
 EPOCHS, BATCH, RATE, SHRINK = 6, 128, 0.08, 1e-5
+# A small table is gone through more often, until the weights have moved this many times.
+MIN_UPDATES = 400
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,8 @@ def _trained(sets: list[np.ndarray], labels: np.ndarray) -> FactorisationMachine
     random = np.random.default_rng(11)
     weights, factors = np.zeros(FEATURES + 1, np.float32), random.normal(0, 0.05, (FEATURES, FACTORS)).astype(np.float32)
     seen_w, seen_f = np.full(FEATURES + 1, 1e-2, np.float32), np.full((FEATURES, FACTORS), 1e-2, np.float32)
-    for _ in range(EPOCHS):
+    updates = -(-len(sets) // BATCH)
+    for _ in range(max(EPOCHS, -(-MIN_UPDATES // max(updates, 1)))):
         order = random.permutation(len(sets))
         for start in range(0, len(order), BATCH):
             chosen = order[start : start + BATCH]
