@@ -14,7 +14,8 @@ from zonewise.llm.texts import read_table, stored
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learnt from the labels finds toxic go."""
-    labelled = toxicity.labelled_documents(docs, read_table(spark, sf_dir, "labels"), "toxic", 5, 0)
+    labels = read_table(spark, sf_dir, "labels")
+    labelled = toxicity.labelled_documents(docs, labels, "toxic", 5, 0, toxicity.TRAINING_DOCUMENTS)
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(labelled))
 
 

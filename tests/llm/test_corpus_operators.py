@@ -67,6 +67,15 @@ def test_toxic_words_are_learnt_and_clean_rows_stay(spark, odd_texts):
     assert toxicity.score_toxicity(rows.limit(0), model).count() == 0
 
 
+def test_labels_join_outside_the_held_out_fold(spark):
+    rows = documents(spark, [f"text {i}" for i in range(2000)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2000)] + [(1, 0), (2, None), (None, 1), (5000, 1)], "doc_id bigint, toxic int")
+    got = {r.text: r.toxic for r in toxicity.labelled_documents(rows, labels, "toxic", 5, 0, 10_000).collect()}
+    assert got == {f"text {i}": i % 2 for i in range(2000) if zlib.crc32(str(i).encode()) % 5}
+    some = {r.text: r.toxic for r in toxicity.labelled_documents(rows, labels, "toxic", 5, 0, 400).collect()}
+    assert 300 < len(some) < 500 and some.items() <= got.items()
+
+
 def test_near_copies_equal_brute_force(spark, odd_texts):
     many = words(7, 80)
     variants = [many.replace(f" w{w[1:]} ", " changed ", 1) for w in many.split()[5:30]]

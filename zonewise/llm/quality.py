@@ -154,7 +154,8 @@ def score_quality(documents: DataFrame, machine: FactorisationMachine) -> DataFr
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents; a quarter of them, by id, never trains and serves to judge the scores."""
     documents = read_table(spark, data_dir, "documents")
-    machine = fit_quality(labelled_documents(documents, read_table(spark, data_dir, "labels"), "quality", 4, 2))
+    labels = read_table(spark, data_dir, "labels")
+    machine = fit_quality(labelled_documents(documents, labels, "quality", 4, 2, TRAINING_DOCUMENTS))
     return score_quality(documents, machine).select(
         "doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

@@ -220,17 +220,28 @@ def in_fold(doc_id: str, folds: int, fold: int):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(True))
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
-    """Rows ``text, <label>`` of the documents outside the held-out fold."""
-    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
-    training = documents.select("doc_id", "text").where(~in_fold("doc_id", folds, held_out))
-    return training.join(known, "doc_id").select("text", label)
+def labelled_documents(
+    documents: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, max_documents: int
+) -> DataFrame:
+    """Rows ``text, <label>`` of the documents outside the held-out fold.
+
+    More than ``max_documents`` labelled ids are sampled down to about that many by their hash. So
+    few are sent to the documents, whose texts stay where they are. Of repeated labels the highest
+    counts.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & ~in_fold("doc_id", folds, held_out)).select("doc_id", label)
+    n = known.agg(F.approx_count_distinct("doc_id")).first()[0]
+    if n > max_documents:
+        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * max_documents / n))
+    known = known.groupBy("doc_id").agg(F.max(label).alias(label))
+    return documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", label)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents; a fifth of them, by id, never trains and serves to judge the scores."""
     documents = read_table(spark, data_dir, "documents")
-    model = fit_toxicity(labelled_documents(documents, read_table(spark, data_dir, "labels"), "toxic", 5, 0))
+    labels = read_table(spark, data_dir, "labels")
+    model = fit_toxicity(labelled_documents(documents, labels, "toxic", 5, 0, TRAINING_DOCUMENTS))
     return score_toxicity(documents, model).select(
         "doc_id",
         in_fold("doc_id", 5, 0).alias("held_out"),
