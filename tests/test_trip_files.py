@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import data_root
 from zonewise.plans.ingest import ingest_lines
+from zonewise.plans.reports import route_graph_from_files
 from zonewise.sources import reports
 from zonewise.sources.tables import CSV_LINES_SCHEMA, TRIP_FIELDS, append_months
 from zonewise.sources.trip_files import read_trip_files, read_zones_csv
@@ -67,3 +68,23 @@ def test_relabel_and_append(spark):
     both = append_months(a, b, a)
     assert both.count() == 3
     assert reports.relabel(both, {"max_fare": "Highest fare"}).columns == ["month", "Highest fare"]
+
+
+def test_route_graph_from_csv_files(spark, tmp_path):
+    # Made-up trips between made-up zones; zones 1 and 2 share a name.
+    def trip_file(name, fields, trips):
+        rows = [",".join(str(t.get(f, "")) for f in fields) for t in trips]
+        (tmp_path / name).write_text("\n".join([",".join(fields), *rows, "not,a,trip"]) + "\n", encoding="utf-8")
+        return str(tmp_path / name)
+
+    def trip(src, dst, total):
+        return {"pu_location_id": src, "do_location_id": dst, "total_amount": total}
+
+    files = {
+        1: trip_file("jan.csv", FIELDS, [trip(1, 3, 10.0), trip(2, 3, 20.0), trip(3, 1, "?")]),
+        2: trip_file("feb.csv", FIELDS[::-1], [trip(3, 3, 4.5), trip(9, 1, 6.0)]),
+    }
+    zones = tmp_path / "zones.csv"
+    zones.write_text('"LocationID","Borough","Zone","service_zone"\n1,"N","Alpha","x"\n2,"N","Alpha","x"\n3,"S","NA","x"\n', encoding="utf-8")
+    got = {tuple(r) for r in route_graph_from_files(spark, files, str(zones), str(tmp_path / "out")).collect()}
+    assert got == {("Alpha", "NA", 2, 1, 15.0), ("NA", "NA", 1, 2, 4.5), (None, "Alpha", 1, 2, 6.0)}

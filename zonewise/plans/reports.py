@@ -8,6 +8,8 @@ types, so what callers see is what was written.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from zonewise.operators.enrich import ZoneLookup, check_zones
 from zonewise.session import fresh_dir
 from zonewise.sources import reports as rep
 from zonewise.sources.tables import load
+from zonewise.sources.trip_csv import TRIPS_KIND
+from zonewise.sources.trip_files import read_trip_files, read_zones_csv
 
 
 def inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ZoneLookup]:
@@ -37,6 +41,22 @@ def route_graph_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return rep.read_report(spark, path, rep.ROUTE_GRAPH)
 
 
+def route_graph_from_files(
+    spark: SparkSession, trip_files: Mapping[int, str | Sequence[str]], zones_file: str, out_dir: str | None = None
+) -> DataFrame:
+    """The route graph straight from monthly trip CSV files, given by month, and the zone CSV.
+
+    Rows that don't parse are left out; ``read_trip_files`` lists them with the reason. The parsed
+    rows are stored first, which keeps the parsing out of the report's plan.
+    """
+    parsed, stored = read_trip_files(spark, trip_files), fresh_dir(spark, "parsed_trips")
+    parsed.write.parquet(stored)
+    trips = spark.read.schema(parsed.schema).parquet(stored).where(F.col("kind") == TRIPS_KIND)
+    df = routes.route_stats(trips, check_zones(read_zones_csv(spark, zones_file)))
+    path = rep.write_report(df, _target(spark, out_dir, "route_graph_files"), ["month", F.desc("trips"), "src", "dst"])
+    return rep.read_report(spark, path, rep.ROUTE_GRAPH)
+
+
 def busiest_routes_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 50, high: int = HIGH_VOLUME, low: int = LOW_VOLUME
 ) -> DataFrame:
