@@ -5,8 +5,8 @@ on the copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from tests.compare import diff, duckdb_rows
-from zonewise.operators import demand, enrich, flows, graph, ranking, routes
-from zonewise.plans import analytics, month_store, reports
+from zonewise.operators import demand, enrich, fleet, flows, graph, ranking, routes, travel_times
+from zonewise.plans import analytics, month_store, planning, reports
 from zonewise.streaming import jobs as streams
 
 CASES = {
@@ -50,6 +50,8 @@ CASES = {
     "daypart_chart_data": (analytics.daypart_chart_data, demand.DAYPART_CHART_SQL),
     "leaderboard_wide": (analytics.leaderboard_wide, demand.LEADERBOARD_WIDE_SQL),
     "month_append_upsert": (month_store.month_append_upsert, routes.ROUTE_GRAPH_SQL),
+    "fleet_in_use": (planning.fleet_in_use, fleet.FLEET_IN_USE_SQL),
+    "route_travel_times": (planning.route_travel_times, travel_times.ROUTE_TRAVEL_TIMES_SQL),
     "streaming_zone_pickups": (streams.streaming_zone_pickups, demand.PICKUPS_SQL),
     "streaming_route_stats": (streams.streaming_route_stats, routes.ROUTE_GRAPH_SQL),
     "streaming_daypart_pickups": (streams.streaming_daypart_pickups, demand.DAYPART_PICKUPS_SQL),

@@ -47,3 +47,13 @@ def clock_text(ts: str | Column) -> Column:
         return F.lpad(c.cast("string"), 2, "0")
 
     return F.concat(two(F.hour(t)), F.lit(":"), two(F.minute(t)), F.lit(":"), two(F.second(t)))
+
+
+def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
+    """Seconds between two wall-clock timestamps, exact to the microsecond."""
+
+    def in_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t)
+
+    a, b = _col(start), _col(end)
+    return F.datediff(b, a).cast("bigint") * 86400 + in_day(b) - in_day(a)

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from zonewise.operators import clustering as km
 from zonewise.operators import demand, ranking, routes
-from zonewise.operators.enrich import ZoneLookup
+from zonewise.operators.enrich import ZoneLookup, check_zones
+from zonewise.plans.ingest import ingest_lines
 from zonewise.plans.reports import inputs
 from zonewise.plans.segments import fit_month
 from zonewise.session import fresh_dir
 from zonewise.sources import reports as rep
+from zonewise.sources.trip_files import read_zones_csv
 
 GRAPH_MONTH = 1
 
@@ -40,6 +42,13 @@ def route_cube(trips: DataFrame) -> DataFrame:
     )
 
 
+def stored_cube(trips: DataFrame, root: str) -> DataFrame:
+    """The route cube written below ``root`` and read back."""
+    path = f"{root}/work/route_cube"
+    route_cube(trips).write.parquet(path)
+    return trips.sparkSession.read.parquet(path)
+
+
 def _id_totals(cube: DataFrame) -> DataFrame:
     return cube.groupBy("month", "pu_location_id", "do_location_id").agg(
         F.sum("trips").alias("trips"), F.sum("fare_sum").alias("fare_sum"),
@@ -80,6 +89,12 @@ def monthly_reports(cube: DataFrame, trips: DataFrame, lookup: ZoneLookup) -> di
     }
 
 
+def _write(spark: SparkSession, path: str, df: DataFrame, schema: str, order: list, by_month: bool) -> int:
+    """Write one report and count the rows it reads back."""
+    (rep.write_report_by_month if by_month else rep.write_report)(df, path, order)
+    return rep.read_report(spark, path, schema).count()
+
+
 def _cluster_report(spark: SparkSession, trips: DataFrame, path: str) -> int:
     model, features = fit_month(trips)
     profile = km.cluster_profile(km.assign_segments(model, features)).select(
@@ -99,18 +114,29 @@ def monthly_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     trips, lookup = inputs(spark, data_dir)
     root = out_dir or fresh_dir(spark, "monthly_run")
-    route_cube(trips).write.parquet(f"{root}/work/route_cube")
-    cube = spark.read.parquet(f"{root}/work/route_cube")
-
-    def write(name: str, df: DataFrame, schema: str, order: list, by_month: bool) -> int:
-        path = f"{root}/{name}"
-        (rep.write_report_by_month if by_month else rep.write_report)(df, path, order)
-        return rep.read_report(spark, path, schema).count()
-
+    listed = monthly_reports(stored_cube(trips, root), trips, lookup)
     with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
-        futures = {
-            name: pool.submit(write, name, *spec) for name, spec in monthly_reports(cube, trips, lookup).items()
-        }
+        futures = {name: pool.submit(_write, spark, f"{root}/{name}", *spec) for name, spec in listed.items()}
         futures["cluster_stats"] = pool.submit(_cluster_report, spark, trips, f"{root}/cluster_stats")
         written = [(name, f"{root}/{name}", future.result()) for name, future in futures.items()]
     return spark.createDataFrame(written, "report string, path string, rows bigint")
+
+
+# Reports that an incoming feed is turned into.
+FEED_REPORTS = ("route_graph", "longest_trips", "priciest_trips", "daypart_pickups", "zone_pickups")
+
+
+def feed_reports(
+    spark: SparkSession, lines: DataFrame, zones_file: str, out_dir: str | None = None, concurrent_reports: int = 4
+) -> DataFrame:
+    """From the lines of trip CSV files and the zone CSV to the monthly reports; returns the route graph.
+
+    Below ``out_dir``, ``trips`` holds the parsed trips and the invalid lines with their reasons;
+    every report has a folder of its name.
+    """
+    root = out_dir or fresh_dir(spark, "feed_reports")
+    trips, _ = ingest_lines(spark, lines, f"{root}/trips")
+    listed = monthly_reports(stored_cube(trips, root), trips, check_zones(read_zones_csv(spark, zones_file)))
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        list(pool.map(lambda name: _write(spark, f"{root}/{name}", *listed[name]), FEED_REPORTS))
+    return rep.read_report(spark, f"{root}/route_graph", rep.ROUTE_GRAPH)

@@ -8,6 +8,7 @@ literal text 'NA' stays text.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,3 +79,26 @@ def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     df = spark.read.options(**_options(len(columns))).schema(schema).csv(path)
     return df.select(*columns)
+
+
+def write_single_file(df: DataFrame, folder: str, name: str, labels: dict[str, str], order_by: Sequence[Column | str]) -> str:
+    """Write a small report as one CSV file called ``name``, which a web page can load.
+
+    The file holds the columns that ``labels`` names, in that order and under those headers. One task writes the rows next to their final place; the file then gets its name there.
+    """
+    spark, staging = df.sparkSession, f"{folder}/_writing_{uuid.uuid4().hex}"
+    ordered = df.repartition(1).sortWithinPartitions(*order_by)
+    relabel(ordered.select(*labels), labels).write.options(**_options(len(labels))).csv(staging)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    files = path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    (part,) = files.globStatus(path(f"{staging}/part-*"))
+    if files.exists(path(f"{folder}/{name}")) or not files.rename(part.getPath(), path(f"{folder}/{name}")):
+        raise FileExistsError(f"{folder}/{name} exists or cannot be written")
+    files.delete(path(staging), True)
+    return f"{folder}/{name}"
+
+
+def read_single_file(spark: SparkSession, path: str) -> DataFrame:
+    """A published file under its own header, every value as text."""
+    return spark.read.options(**_options(2)).csv(path)
