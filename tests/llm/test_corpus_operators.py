@@ -8,6 +8,7 @@ import io
 import os
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import duckdb
 import numpy as np
@@ -111,6 +112,21 @@ def test_edited_passages_are_found_and_others_not(spark, odd_texts):
     assert decontamination.find_leaks(rows, benchmark.limit(0)).count() == 0
 
 
+def test_passages_are_found_wherever_their_edits_are():
+    item = np.arange(1, 21, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    other = np.random.default_rng(5).integers(1, 2**62, 400).astype(np.uint64)
+    index = decontamination.BenchmarkIndex([(1, item), (2, other[:20])])
+    # The second item follows at once, so its runs are next to the edited passage.
+    changed = [*combinations(range(20), 1), *combinations(range(20), 2), *combinations(range(20), 4)]
+    for places in changed:
+        passage = item.copy()
+        passage[list(places)] = other[100 : 100 + len(places)]
+        found = {m[0]: m[3] for m in index.matches(np.concatenate([other[200:230], passage, other[:20]]))}
+        assert set(found) == {1, 2} and found[1] == len(places) and found[2] == 0
+        lost = np.delete(item, places)
+        assert [m[3] for m in index.matches(np.concatenate([other[200:230], lost, other[300:]]))] == [len(places)]
+
+
 def test_line_dedup_equals_a_join_of_lines(spark, tmp_path):
     line = "A line that very many documents carry"
     texts = [None, "", line, f"  {line.upper()}\t\nown line of this document", f"{line}\n{line}\nÀ short one", "short\nshort", "short", f"\n{line}\n"]

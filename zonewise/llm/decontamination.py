@@ -1,14 +1,9 @@
 """Benchmark passages inside training documents, found despite changed, lost or added words.
 
-A random walk over a word sequence writes the current word at every step and moves on, or not, by
-a coin that the word and the step decide (the CGK embedding). Two sequences a few edits apart soon
-walk in step again, so their edit distance turns into the number of steps at which the written
-words differ, and sequences can be looked up by a few sampled steps. The job embeds every
-benchmark item, and the windows of documents that have an item's length and could hold it; those
-that agree in all steps of a sample are candidates, and the exact edit distance decides.
-
-A window can hold an item of n words with k edits only if it shares n - 2 - 3k of the item's
-three-word runs, so windows with fewer runs from the benchmark are passed over without loss.
+One edit touches at most three of an item's three-word runs, so a passage with k edits still holds
+n - 2 - 3k of the runs of an item of n words. An index from runs to items counts, for every item,
+the runs that lie close together in a text. Where there are enough, the exact edit distance
+decides. No passage within the allowed edits is lost, wherever its edits are.
 
 Words count without case and punctuation. Items of fewer than ``MIN_WORDS`` words prove nothing
 and match nothing, and so do NULL and empty texts. Repeated items and documents are all reported.
@@ -25,64 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm.texts import TokenCache, mixed, read_table, rows_where, shingles, word_hash, word_hashes
+from zonewise.llm.texts import TokenCache, read_table, rows_where, shingles, word_hash, word_hashes
 
 MIN_WORDS = 8
 RUN = 3
 # Share of an item's words that may be changed.
 MAX_EDITS = 0.2
-# Independent walks, samples from each, and steps in a sample. Two sequences that agree in six
-# tenths of the steps share a sample with probability 1 - (1 - 0.6 ** 3) ** 32 > 0.999.
-WALKS, SAMPLES, STEPS = 4, 8, 3
-# Windows that are embedded together.
-WINDOWS_AT_ONCE = 8_000
+# Known runs of a text that are looked up together.
+RUNS_AT_ONCE = 20_000
 # Benchmark items that one pass over the documents looks for.
 ITEMS_PER_PASS = 20_000
 MATCH_FIELDS = "item_id bigint, first_word bigint, last_word bigint, edits bigint, similarity double"
 
 
-def embed(windows: np.ndarray, walk: int) -> np.ndarray:
-    """The CGK walk over each row of word hashes: two steps for each word, which nearly every walk needs.
-
-    Rows end in zeros where they are shorter than the longest.
-    """
-    n, length = windows.shape
-    padded = np.concatenate([windows, np.zeros((n, 1), np.uint64)], axis=1).ravel()
-    at = np.arange(n, dtype=np.int64) * (length + 1)
-    last = at + length
-    steps = np.empty((2 * length, n), np.uint64)
-    coins = np.random.default_rng(walk).integers(1, 2**63, 2 * length).astype(np.uint64) | np.uint64(1)
-    for step in range(2 * length):
-        steps[step] = word = padded[at]
-        at = np.minimum(at + ((word * coins[step]) >> np.uint64(63)).astype(np.int64), last)
-    return steps
-
-
-def sample_keys(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One column for each sample of each walk; equal values mean equal words at all its steps.
-
-    The steps of a sample spread over a window's own length, which is part of the key.
-    """
-    keys = np.empty((len(windows), WALKS * SAMPLES), np.uint64)
-    rows = np.arange(len(windows))
-    for walk in range(WALKS):
-        steps = embed(windows, walk)
-        chosen = np.random.default_rng(1000 + walk).random((SAMPLES, STEPS))
-        for number, sample in enumerate(chosen, walk * SAMPLES):
-            key = lengths.astype(np.uint64) * np.uint64(1000) + np.uint64(number)
-            for share in sample:
-                key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + steps[(share * 2 * lengths).astype(np.int64), rows])
-            keys[:, number] = key
-    return keys
-
-
-def stacked(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """Windows of a text as rows of equal width, filled up with zeros."""
-    columns = np.arange(width)
-    padded = np.concatenate([words, np.zeros(width, np.uint64)])
-    return np.where(columns < lengths[:, None], padded[starts[:, None] + columns], np.uint64(0))
-
-
 def closest_part(item: list[int], text: list[int]) -> tuple[int, int]:
     """The least edits that turn the item into a part of the text, and where that part ends.
 
@@ -107,99 +57,91 @@ def closest_part(item: list[int], text: list[int]) -> tuple[int, int]:
 
 
 class BenchmarkIndex:
-    """Benchmark items by the sampled steps of their walks; plain arrays, so tasks can share it."""
+    """Benchmark items by their runs; plain arrays, so tasks can share it."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.items = [(item_id, words) for item_id, words in items if len(words) >= MIN_WORDS]
-        self.lengths = sorted({len(words) for _, words in self.items})
-        runs = [shingles(words, RUN) for _, words in self.items]
-        self.runs = np.unique(np.concatenate([*runs, np.zeros(0, np.uint64)]))
+        lengths = [len(words) for _, words in self.items]
+        self.needed = np.array([needed_runs(n) for n in lengths], np.int64)
+        # Words in the longest passage that can still be the item.
+        self.reach = np.array([n + allowed_edits(n) for n in lengths], np.int64)
+        runs = [np.unique(shingles(words, RUN)) for _, words in self.items]
+        owners = np.repeat(np.arange(len(runs)), [len(x) for x in runs])
+        every = np.concatenate([*runs, np.zeros(0, np.uint64)])
+        order = np.argsort(every, kind="stable")
+        # The items that hold run r are owners[first[r]:first[r + 1]].
+        self.owners = owners[order]
+        self.runs, first = np.unique(every[order], return_index=True)
+        self.first = np.append(first, len(every))
         # A small table of the runs' low bits answers for nearly all runs that are not there.
         self.bits = max(16, int(np.ceil(np.log2(len(self.runs) + 1))) + 5)
         self.maybe = np.zeros(1 << self.bits, bool)
         self.maybe[self.runs & np.uint64((1 << self.bits) - 1)] = True
-        self.by_key: dict[int, list[int]] = defaultdict(list)
-        for i, (_, words) in enumerate(self.items):
-            length = np.array([len(words)])
-            for key in sample_keys(words[None, :], length)[0].tolist():
-                self.by_key[key].append(i)
-        self.keys = np.array(sorted(self.by_key), np.uint64)
-
-    def known_runs(self, words: np.ndarray) -> np.ndarray:
-        """Positions at which a run of the benchmark starts."""
+
+    def known_runs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions at which a run of the benchmark starts, and the runs' numbers."""
         runs = shingles(words, RUN)
         at = np.flatnonzero(self.maybe[runs & np.uint64((1 << self.bits) - 1)])
         place = np.minimum(np.searchsorted(self.runs, runs[at]), len(self.runs) - 1)
-        return at[self.runs[place] == runs[at]]
-
-    def window_starts(self, hits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each item length, where windows begin that hold enough known runs.
-
-        Among neighbouring starts only those with the most runs are taken: they line up with the
-        passage, and a walk tolerates the few words by which they may be off.
-        """
-        least = needed_runs(self.lengths[0])
-        reach = self.lengths[-1]
-        if len(hits) < least or (hits[least - 1 :] - hits[: len(hits) - least + 1]).min() > reach:
-            return
-        for length in self.lengths:
-            inside = np.searchsorted(hits, hits + length - RUN + 1) - np.arange(len(hits))
-            around = np.concatenate([[0], inside, [0]])
-            peak = (inside >= around[:-2]) & (inside >= around[2:]) & (inside >= needed_runs(length))
-            if peak.any():
-                yield length, hits[peak]
-
-    def windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and lengths of a text's windows that could hold an item."""
-        if not self.items or len(words) < MIN_WORDS * (1 - MAX_EDITS):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        found = [(starts, np.full(len(starts), n)) for n, starts in self.window_starts(self.known_runs(words))]
-        return tuple(np.concatenate([*part, np.zeros(0, np.int64)]) for part in (zip(*found) if found else ((), ())))
-
-    def candidates(self, texts: list[np.ndarray]) -> dict[int, set[tuple[int, int]]]:
-        """For each text, the items that share a sample with one of its windows, and the window's start."""
-        found: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        owners, starts, lengths, rows, size = [], [], [], [], 0
-        for number, words in enumerate([*texts, None]):
-            if words is not None:
-                at, n = self.windows(words)
-                for k in range(0, len(at), WINDOWS_AT_ONCE):
-                    part = slice(k, k + WINDOWS_AT_ONCE)
-                    rows.append(stacked(words, at[part], n[part], self.lengths[-1]))
-                owners.append(np.full(len(at), number))
-                starts.append(at)
-                lengths.append(n)
-                size += len(at)
-            if size >= WINDOWS_AT_ONCE or words is None and size:
-                keys = sample_keys(np.concatenate(rows), np.concatenate(lengths))
-                at_row, column = np.nonzero(np.isin(keys, self.keys))
-                hits = (np.concatenate(owners)[at_row], np.concatenate(starts)[at_row], keys[at_row, column])
-                for owner, start, key in zip(*(x.tolist() for x in hits), strict=True):
-                    found[owner].update((i, start) for i in self.by_key[key])
-                owners, starts, lengths, rows, size = [], [], [], [], 0
+        known = self.runs[place] == runs[at]
+        return at[known], place[known]
+
+    def places(self, words: np.ndarray) -> dict[int, list[list[int]]]:
+        """For each item that a text could hold, the parts ``[begin, end]`` where it could be."""
+        found: dict[int, list[list[int]]] = defaultdict(list)
+        if not self.items or len(words) < RUN:
+            return found
+        starts, runs = self.known_runs(words)
+        for k in range(0, len(starts), RUNS_AT_ONCE):
+            # Each part goes on for as many runs as a passage can have.
+            part = slice(k, k + RUNS_AT_ONCE + int(self.reach.max()))
+            for i, begin, end in self._dense(starts[part], runs[part]):
+                if found[i] and begin <= found[i][-1][1]:
+                    found[i][-1][1] = max(end, found[i][-1][1])
+                else:
+                    found[i].append([max(begin, 0), end])
         return found
 
-    def verified(self, words: np.ndarray, candidates: set[tuple[int, int]]) -> list[tuple[int, int, int, int, float]]:
+    def _dense(self, starts: np.ndarray, runs: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``item, begin, end`` around enough runs of one item within its reach, in text order."""
+        holders = self.first[runs + 1] - self.first[runs]
+        row = np.repeat(np.arange(len(runs)), holders)
+        offset = np.arange(len(row)) - np.repeat(np.cumsum(holders) - holders, holders)
+        items = self.owners[self.first[runs[row]] + offset]
+        order = np.argsort(items, kind="stable")
+        items, at = items[order], starts[row[order]]
+        last = np.arange(len(items)) + self.needed[items] - 1
+        first = np.flatnonzero(last < len(items))
+        last = last[first]
+        reach = self.reach[items[first]]
+        enough = (items[last] == items[first]) & (at[last] + RUN - at[first] <= reach)
+        first, last, reach = first[enough], last[enough], reach[enough]
+        return zip(items[first].tolist(), (at[last] + RUN - reach).tolist(), (at[first] + reach).tolist(), strict=True)
+
+    def matches(self, words: np.ndarray) -> list[tuple[int, int, int, int, float]]:
         """Items in a text as (item_id, first_word, last_word, edits, similarity), best place each."""
-        best: dict[int, tuple[int, int, int]] = {}
-        for i, start in sorted(candidates):
-            item = self.items[i][1].tolist()
-            slack = int(MAX_EDITS * len(item))
-            begin = max(0, start - 3 * slack)
-            part = words[begin : start + len(item) + 3 * slack].tolist()
-            edits, end = closest_part(item, part)
-            if edits <= slack and edits < best.get(i, (slack + 1,))[0]:
-                size = closest_part(item[::-1], part[:end][::-1])[1]
-                best[i] = (edits, begin + end - size, begin + end - 1)
-        return [
-            (self.items[i][0], first, last, edits, 1 - edits / len(self.items[i][1]))
-            for i, (edits, first, last) in sorted(best.items())
-        ]
+        found = []
+        for i, places in sorted(self.places(words).items()):
+            item_id, item = self.items[i][0], self.items[i][1].tolist()
+            best = (allowed_edits(len(item)) + 1, 0, 0)
+            for begin, end in places:
+                part = words[begin:end].tolist()
+                edits, stop = closest_part(item, part)
+                if edits < best[0]:
+                    size = closest_part(item[::-1], part[:stop][::-1])[1]
+                    best = (edits, begin + stop - size, begin + stop - 1)
+            if best[0] <= allowed_edits(len(item)):
+                found.append((item_id, best[1], best[2], best[0], 1 - best[0] / len(item)))
+        return found
+
+
+def allowed_edits(length: int) -> int:
+    return int(MAX_EDITS * length)
 
 
 def needed_runs(length: int) -> int:
     """Three-word runs that an item keeps at least after the most edits allowed."""
-    return max(1, length - RUN + 1 - RUN * int(MAX_EDITS * length))
+    return max(1, length - RUN + 1 - RUN * allowed_edits(length))
 
 
 def _finder(index: BenchmarkIndex):
@@ -207,9 +149,8 @@ def _finder(index: BenchmarkIndex):
         cache = TokenCache(word_hash)
         for batch in batches:
             rows, found = [], []
-            texts = [word_hashes(text, cache) for text in batch.column("text").to_pylist()]
-            for row, candidates in index.candidates(texts).items():
-                matches = index.verified(texts[row], candidates)
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                matches = index.matches(word_hashes(text, cache))
                 rows += [row] * len(matches)
                 found += matches
             if found:
@@ -250,13 +191,7 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     def decider_of(index: BenchmarkIndex):
         def decider():
             cache = TokenCache(word_hash)
-
-            def clean(texts: list[str | None]) -> list[bool]:
-                words = [word_hashes(text, cache) for text in texts]
-                found = index.candidates(words)
-                return [not (i in found and index.verified(w, found[i])) for i, w in enumerate(words)]
-
-            return clean
+            return lambda texts: [not index.matches(word_hashes(text, cache)) for text in texts]
 
         return decider
 
