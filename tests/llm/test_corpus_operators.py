@@ -127,6 +127,16 @@ def test_passages_are_found_wherever_their_edits_are():
         assert [m[3] for m in index.matches(np.concatenate([other[200:230], lost, other[300:]]))] == [len(places)]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Yes."), (3, "two words"), (4, "name the five largest lakes there")], "item_id bigint, text string")
+    texts = ["so who wrote hamlet then", "who wrote the hamlet", "yes", "Two words", "now name the five largest lakes there", "name the six largest lakes there", None]
+    rows = documents(spark, texts)
+    found = {(r.doc_id, r.item_id, r.first_word, r.last_word, r.edits) for r in decontamination.find_leaks(rows, benchmark).collect()}
+    assert found == {(0, 1, 1, 3, 0), (2, 2, 0, 0, 0), (3, 3, 0, 1, 0), (4, 4, 1, 6, 0)}
+    assert decontamination.drop_leaks(rows, benchmark).count() == len(texts)
+    assert {r.doc_id for r in decontamination.drop_leaks(rows, benchmark, min_words=3).collect()} == {1, 2, 3, 5, 6}
+
+
 def test_line_dedup_equals_a_join_of_lines(spark, tmp_path):
     line = "A line that very many documents carry"
     texts = [None, "", line, f"  {line.upper()}\t\nown line of this document", f"{line}\n{line}\nÀ short one", "short\nshort", "short", f"\n{line}\n"]

@@ -5,8 +5,9 @@ n - 2 - 3k of the runs of an item of n words. An index from runs to items counts
 the runs that lie close together in a text. Where there are enough, the exact edit distance
 decides. No passage within the allowed edits is lost, wherever its edits are.
 
-Words count without case and punctuation. Items of fewer than ``MIN_WORDS`` words prove nothing
-and match nothing, and so do NULL and empty texts. Repeated items and documents are all reported.
+Words count without case and punctuation. Items of fewer than ``MIN_WORDS`` words are found only
+word for word; as they may stand in a text by chance, a document goes for them only on request.
+NULL and empty texts match nothing. Repeated items and documents are all reported.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from zonewise.llm.texts import TokenCache, read_table, rows_where, shingles, word_hash, word_hashes
 
+# Shorter items allow no edits.
 MIN_WORDS = 8
 RUN = 3
 # Share of an item's words that may be changed.
@@ -59,9 +61,11 @@ def closest_part(item: list[int], text: list[int]) -> tuple[int, int]:
 class BenchmarkIndex:
     """Benchmark items by their runs; plain arrays, so tasks can share it."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]]):
-        self.items = [(item_id, words) for item_id, words in items if len(words) >= MIN_WORDS]
+    def __init__(self, items: list[tuple[int, np.ndarray]], min_words: int = 1):
+        self.items = [(item_id, words) for item_id, words in items if len(words) >= max(1, min_words)]
         lengths = [len(words) for _, words in self.items]
+        # An item of one or two words is a run of its own.
+        self.run_sizes = sorted({min(RUN, n) for n in lengths})
         self.needed = np.array([needed_runs(n) for n in lengths], np.int64)
         # Words in the longest passage that can still be the item.
         self.reach = np.array([n + allowed_edits(n) for n in lengths], np.int64)
@@ -78,9 +82,9 @@ class BenchmarkIndex:
         self.maybe = np.zeros(1 << self.bits, bool)
         self.maybe[self.runs & np.uint64((1 << self.bits) - 1)] = True
 
-    def known_runs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def known_runs(self, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions at which a run of the benchmark starts, and the runs' numbers."""
-        runs = shingles(words, RUN)
+        runs = shingles(words, size)
         at = np.flatnonzero(self.maybe[runs & np.uint64((1 << self.bits) - 1)])
         place = np.minimum(np.searchsorted(self.runs, runs[at]), len(self.runs) - 1)
         known = self.runs[place] == runs[at]
@@ -89,20 +93,21 @@ class BenchmarkIndex:
     def places(self, words: np.ndarray) -> dict[int, list[list[int]]]:
         """For each item that a text could hold, the parts ``[begin, end]`` where it could be."""
         found: dict[int, list[list[int]]] = defaultdict(list)
-        if not self.items or len(words) < RUN:
-            return found
-        starts, runs = self.known_runs(words)
-        for k in range(0, len(starts), RUNS_AT_ONCE):
-            # Each part goes on for as many runs as a passage can have.
-            part = slice(k, k + RUNS_AT_ONCE + int(self.reach.max()))
-            for i, begin, end in self._dense(starts[part], runs[part]):
-                if found[i] and begin <= found[i][-1][1]:
-                    found[i][-1][1] = max(end, found[i][-1][1])
-                else:
-                    found[i].append([max(begin, 0), end])
+        for size in self.run_sizes:
+            if len(words) < size:
+                break
+            starts, runs = self.known_runs(words, size)
+            for k in range(0, len(starts), RUNS_AT_ONCE):
+                # Each part goes on for as many runs as a passage can have.
+                part = slice(k, k + RUNS_AT_ONCE + int(self.reach.max()))
+                for i, begin, end in self._dense(starts[part], runs[part], size):
+                    if found[i] and begin <= found[i][-1][1]:
+                        found[i][-1][1] = max(end, found[i][-1][1])
+                    else:
+                        found[i].append([max(begin, 0), end])
         return found
 
-    def _dense(self, starts: np.ndarray, runs: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def _dense(self, starts: np.ndarray, runs: np.ndarray, size: int) -> Iterator[tuple[int, int, int]]:
         """``item, begin, end`` around enough runs of one item within its reach, in text order."""
         holders = self.first[runs + 1] - self.first[runs]
         row = np.repeat(np.arange(len(runs)), holders)
@@ -114,9 +119,9 @@ class BenchmarkIndex:
         first = np.flatnonzero(last < len(items))
         last = last[first]
         reach = self.reach[items[first]]
-        enough = (items[last] == items[first]) & (at[last] + RUN - at[first] <= reach)
+        enough = (items[last] == items[first]) & (at[last] + size - at[first] <= reach)
         first, last, reach = first[enough], last[enough], reach[enough]
-        return zip(items[first].tolist(), (at[last] + RUN - reach).tolist(), (at[first] + reach).tolist(), strict=True)
+        return zip(items[first].tolist(), (at[last] + size - reach).tolist(), (at[first] + reach).tolist(), strict=True)
 
     def matches(self, words: np.ndarray) -> list[tuple[int, int, int, int, float]]:
         """Items in a text as (item_id, first_word, last_word, edits, similarity), best place each."""
@@ -130,13 +135,15 @@ class BenchmarkIndex:
                 if edits < best[0]:
                     size = closest_part(item[::-1], part[:stop][::-1])[1]
                     best = (edits, begin + stop - size, begin + stop - 1)
+                if not edits:
+                    break
             if best[0] <= allowed_edits(len(item)):
                 found.append((item_id, best[1], best[2], best[0], 1 - best[0] / len(item)))
         return found
 
 
 def allowed_edits(length: int) -> int:
-    return int(MAX_EDITS * length)
+    return int(MAX_EDITS * length) if length >= MIN_WORDS else 0
 
 
 def needed_runs(length: int) -> int:
@@ -163,16 +170,16 @@ def _finder(index: BenchmarkIndex):
     return find
 
 
-def benchmark_indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
+def benchmark_indexes(benchmark: DataFrame, min_words: int = 1) -> Iterator[BenchmarkIndex]:
     """The benchmark as indexes of ``ITEMS_PER_PASS`` items at most, which is what a task holds."""
     cache, part = TokenCache(word_hash), []
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
     for item in items.toLocalIterator():
         part.append((item["item_id"], word_hashes(item["text"], cache)))
         if len(part) == ITEMS_PER_PASS:
-            yield BenchmarkIndex(part)
+            yield BenchmarkIndex(part, min_words)
             part = []
-    yield BenchmarkIndex(part)
+    yield BenchmarkIndex(part, min_words)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -185,8 +192,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, passes)
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, in all their columns, that contain no benchmark item."""
+def drop_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The documents, in all their columns, that contain no benchmark item of ``min_words`` words or more."""
 
     def decider_of(index: BenchmarkIndex):
         def decider():
@@ -195,7 +202,7 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return decider
 
-    return reduce(lambda kept, index: rows_where(kept, decider_of(index)), benchmark_indexes(benchmark), documents)
+    return reduce(lambda kept, index: rows_where(kept, decider_of(index)), benchmark_indexes(benchmark, min_words), documents)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
