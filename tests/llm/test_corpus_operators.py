@@ -127,6 +127,14 @@ def test_passages_are_found_wherever_their_edits_are():
         assert [m[3] for m in index.matches(np.concatenate([other[200:230], lost, other[300:]]))] == [len(places)]
 
 
+def test_an_item_needs_no_more_runs_than_its_own_length_asks_for():
+    # After the most edits, 14 words keep at least six runs and 15 words only four.
+    shorter, longer, text = np.random.default_rng(6).integers(1, 2**62, (3, 15)).astype(np.uint64)
+    index = decontamination.BenchmarkIndex([(1, shorter[:14]), (2, longer)])
+    text[[0, 1, 3, 4, 6, 7, *range(9, 15)]] = longer[[0, 1, 3, 4, 6, 7, *range(9, 15)]]
+    assert [(m[0], m[3]) for m in index.matches(text)] == [(2, 3)]
+
+
 def test_short_items_are_found_word_for_word(spark):
     benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Yes."), (3, "two words"), (4, "name the five largest lakes there")], "item_id bigint, text string")
     texts = ["so who wrote hamlet then", "who wrote the hamlet", "yes", "Two words", "now name the five largest lakes there", "name the six largest lakes there", None]
