@@ -242,6 +242,18 @@ def test_main_text_of_pages(spark):
     assert got == {1: text, 2: text, 3: "Long main text of this page.", 4: "", 5: ""}
 
 
+def test_pages_of_one_host_may_use_several_templates(spark):
+    bodies = {
+        "In an article.": "<article><p>In an article.</p></article><p>around</p>",
+        "In the main part.": "<main><p>In the main part.</p></main><p>around</p>",
+        "In a plain part, and long enough.": "<div class=story><p>In a plain part, and long enough.</p></div><div class=legal>around</div>",
+        "In a table, without any mark.": "<table><tr><td>In a table, without any mark.</table><div>around</div>",
+    }
+    pages = [(i, url, f"<body><nav>menu</nav>{body}</body>") for url in ("http://a.example/", None) for i, body in enumerate(bodies.values())]
+    got = html_wrappers.extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == sorted([*enumerate(bodies)] * 2)
+
+
 def test_vector_search_equals_brute_force(spark):
     random = np.random.default_rng(4)
     rows = [(i, [float(x) for x in random.integers(-3, 4, 6) / 8]) for i in range(900)]

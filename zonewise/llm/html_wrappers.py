@@ -7,9 +7,12 @@ each other with the same tag fold into one repeated group, parts that only one s
 optional, and texts become slots. Merging is the same in any order, so tasks fold their own pages
 first and only wrappers travel.
 
-A slot belongs to the main text if it lies in the host's article and in none of the parts that
-serve the page around it, told by their tags and by the words in their class, id or role. Where no
-page of a host marks its article, the part with the most text outside links takes its place.
+The main text lies in a page's article and in none of the parts that serve the page around it, told
+by their tags and by the words in their class, id or role. Each page is judged by the marks that it
+has itself, as a host may use several templates. Where a page doesn't mark its article, the wrapper
+tells which part has the most text outside links on the host's pages; it takes the article's place
+if it holds at least half of the page's text, or else the next such part. If none does, all text
+outside the serving parts counts.
 
 Texts come out in page order: character references decoded, white space within a block folded to
 one space, blocks joined by one space. A NULL or empty page has an empty text. Pages without a host
@@ -22,6 +25,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 from html import unescape
 
 import pyarrow as pa
@@ -190,47 +194,76 @@ def folded_shallow(part: Part) -> Part:
     return part
 
 
+@lru_cache(100_000)
 def is_service(label: str) -> bool:
     tag, *words = label.split(".")
     return tag in SERVICE_TAGS or not SERVICE_WORDS.isdisjoint(words) and tag not in ("html", "body")
 
 
+@lru_cache(100_000)
+def article_mark(label: str) -> str | None:
+    """How a part is marked as the article, if it is."""
+    tag, *words = label.split(".")
+    return tag if tag in ARTICLE_TAGS else None if ARTICLE_WORDS.isdisjoint(words) else "named"
+
+
+def serves(path: tuple[str, ...]) -> bool:
+    """Whether text at this path belongs to a part that serves the page."""
+    return any(is_service(label) and article_mark(label) not in ARTICLE_TAGS for label in path)
+
+
 def _own_text(part: Part) -> int:
     """Text of a part's paragraphs: outside links, not below another container."""
     return sum(p.text - p.linked + (_own_text(p) if p.label.partition(".")[0] not in HOLDERS else 0) for p in part.parts)
 
 
-def main_slots(wrapper: Part) -> list[list[str]]:
-    """Label paths of the tags whose texts are the main text."""
-    articles: dict[str, list] = {"article": [], "main": [], "named": []}
-    densest: list = [0, []]
-    slots: list[list[str]] = []
-
-    def look(part: Part, path: list[str], service: bool) -> None:
-        tag, *words = part.label.split(".") if part.label else [""]
-        if not service:
-            kind = tag if tag in ARTICLE_TAGS else "named" if ARTICLE_WORDS & set(words) else None
-            if kind and not any(path[: len(x)] == x for x in articles[kind]):
-                articles[kind].append(path)
-            if (own := _own_text(part)) > densest[0]:
-                densest[:] = [own, path]
-            if any(p.label == SLOT for p in part.parts):
-                slots.append(path)
-        for below in part.parts:
-            if below.label != SLOT:
-                look(below, [*path, below.label], service or is_service(below.label) and below.label.partition(".")[0] not in ARTICLE_TAGS)
+def dense_parts(wrapper: Part) -> list[list[str]]:
+    """Label paths of the parts with text of their own, the most text first."""
+    found: list[tuple[int, list[str]]] = []
 
-    look(wrapper, [], False)
-    roots = articles["article"] or articles["main"] or articles["named"] or [densest[1]]
-    return [path for path in slots if any(path[: len(root)] == root for root in roots)]
-
-
-def extract(html: str | None, slots: set[tuple[str, ...]]) -> str:
-    """The texts in a wrapper's main slots, block by block."""
+    def look(part: Part, path: list[str]) -> None:
+        if (own := _own_text(part)) > 0:
+            found.append((-own, path))
+        for below in part.parts:
+            if below.label != SLOT and not serves((below.label,)):
+                look(below, [*path, below.label])
+
+    look(wrapper, [])
+    return [path for _, path in sorted(found)]
+
+
+def main_paths(texts: list[tuple[tuple[str, ...], str, bool]], dense: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """Where a page's main text lies, given its texts and its host's dense parts."""
+    sizes = dict.fromkeys((path for path, *_ in texts), 0)
+    for path, text, _ in texts:
+        sizes[path] += len(text.strip())
+    sizes = {path: size for path, size in sizes.items() if not serves(path)}
+    for mark in (*ARTICLE_TAGS, "named"):
+        marked = {path for path in sizes if mark in map(article_mark, path)}
+        if any(sizes[path] for path in marked):
+            return marked
+    plain = {path: tuple(x.partition(".")[0] for x in path) for path, size in sizes.items() if size}
+    plain = {path: kinds for path, kinds in plain.items() if "a" not in kinds}
+    total = sum(sizes[path] for path in plain)
+    for part in dense if total else ():
+        named: dict[tuple[str, ...], int] = {}
+        for path in plain:
+            if path[: len(part)] == part:
+                named[path[: len(part)]] = named.get(path[: len(part)], 0) + sizes[path]
+        if named and 2 * max(named.values()) >= total:
+            best = max(named, key=named.__getitem__)
+            return {path for path in sizes if path[: len(best)] == best}
+    return set(sizes)
+
+
+def extract(html: str | None, dense: list[tuple[str, ...]]) -> str:
+    """A page's main text, block by block."""
+    texts = list(page_texts(html))
+    main = main_paths(texts, dense)
     blocks, started = [[]], False
-    for path, text, new_block in page_texts(html):
+    for path, text, new_block in texts:
         started |= new_block
-        if path in slots:
+        if path in main:
             if started:
                 blocks.append([])
             started = False
@@ -255,12 +288,12 @@ def _wrapper_rows(wrappers: dict[str, Part]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array(dumped, pa.string())], ["host", "wrapper"])
 
 
-def _merged_rows(table: pa.Table) -> pa.Table:
-    host, wrapper = table.column("host")[0].as_py(), None
-    for dumped in table.column("wrapper"):
-        part = Part.load(json.loads(dumped.as_py()))
-        wrapper = part if wrapper is None else merged(wrapper, part)
-    return pa.table({"host": [host], "slots": [json.dumps(main_slots(wrapper))]})
+def _merged_wrapper(table: pa.Table) -> Part:
+    return reduce(merged, (Part.load(json.loads(dumped.as_py())) for dumped in table.column("wrapper")))
+
+
+def _dense_rows(table: pa.Table) -> pa.Table:
+    return pa.table({"host": table.column("host")[:1], "dense": [json.dumps(dense_parts(_merged_wrapper(table)))]})
 
 
 def host_of(url):
@@ -269,21 +302,21 @@ def host_of(url):
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, slots``: where the main text lies on each host's pages. pages: host, html."""
+    """``host, dense``: the parts with the most text on each host's pages. pages: host, html."""
     local = pages.select("host", "html").mapInArrow(_local_wrappers, "host string, wrapper string")
-    return local.groupBy("host").applyInArrow(_merged_rows, "host string, slots string")
+    return local.groupBy("host").applyInArrow(_dense_rows, "host string, dense string")
 
 
 def _extractor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str, set[tuple[str, ...]]] = {}
+    known: dict[str, list[tuple[str, ...]]] = {}
     for batch in batches:
         texts = []
-        for slots, html in zip(batch.column("slots").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            if slots not in known:
+        for dense, html in zip(batch.column("dense").to_pylist(), batch.column("html").to_pylist(), strict=True):
+            if dense not in known:
                 if len(known) > 5000:
                     known.clear()
-                known[slots] = set(map(tuple, json.loads(slots)))
-            texts.append(extract(html, known[slots]))
+                known[dense] = list(map(tuple, json.loads(dense)))
+            texts.append(extract(html, known[dense]))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -292,7 +325,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     rows = rows.withColumn("host", host_of(F.col("url")))
     found = rows.join(infer_wrappers(rows), "host")
-    return found.select("page_id", "url", "html", "slots").mapInArrow(_extractor, "page_id bigint, url string, text string")
+    return found.select("page_id", "url", "html", "dense").mapInArrow(_extractor, "page_id bigint, url string, text string")
 
 
 def page_texts_report(spark: SparkSession, data_dir: str) -> DataFrame:
