@@ -8,6 +8,7 @@ import io
 import os
 import zlib
 from collections import Counter
+from functools import reduce
 from itertools import combinations
 
 import duckdb
@@ -254,6 +255,13 @@ def test_pages_of_one_host_may_use_several_templates(spark):
     assert sorted((r.page_id, r.text) for r in got) == sorted([*enumerate(bodies)] * 2)
 
 
+def test_wrappers_stay_small_however_parts_are_named():
+    pages = [f"<body><article class='{words(i, 3)} {chr(97 + i % 26) * (i // 26 + 1)}'><h2 id='{chr(97 + i % 26) * (i // 26 + 2)}'>Title</h2><p>Text</p></article><{'x' * (i + 1)}>end" for i in range(300)]
+    wrappers = list(map(html_wrappers.page_wrapper, pages))
+    one = len(str(wrappers[0].dump()))
+    assert len(str(reduce(html_wrappers.merged, wrappers).dump())) < 2 * one
+
+
 def test_vector_search_equals_brute_force(spark):
     random = np.random.default_rng(4)
     rows = [(i, [float(x) for x in random.integers(-3, 4, 6) / 8]) for i in range(900)]

@@ -60,7 +60,10 @@ SERVICE_WORDS = frozenset(
     "promotion related replies reply search share sharing sidebar skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 ARTICLE_TAGS, ARTICLE_WORDS = ("article", "main"), frozenset(["articlebody", "article", "main"])
+KNOWN_TAGS = EMPTY_TAGS | INLINE_TAGS | CLOSES.keys() | HOLDERS | SERVICE_TAGS
 SLOT = "#text"
+# Groups in which a host's wrappers merge before the groups' wrappers do.
+MERGE_GROUPS = 64
 
 
 @dataclass
@@ -90,6 +93,14 @@ def label_of(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(words)])
 
 
+@lru_cache(100_000)
+def kind_of(label: str) -> str:
+    """What a label says about a part's role; there are few kinds, however pages name their parts."""
+    tag, *words = label.split(".")
+    marks = [mark for mark, known in (("article", ARTICLE_WORDS), ("menu", SERVICE_WORDS)) if not known.isdisjoint(words)]
+    return ".".join([tag if tag in KNOWN_TAGS else "other", *marks])
+
+
 def page_texts(html: str | None) -> Iterator[tuple[tuple[str, ...], str, bool]]:
     """The texts of a page in order: the labels they lie in, the raw text, whether a block starts."""
     open_: list[tuple[str, str]] = []
@@ -128,10 +139,11 @@ def page_texts(html: str | None) -> Iterator[tuple[tuple[str, ...], str, bool]]:
 def page_wrapper(html: str | None) -> Part:
     """A single page as a wrapper."""
     root, way = Part(""), []
-    for path, text, _ in page_texts(html):
+    for labels, text, _ in page_texts(html):
         size = len(text.strip())
         if not size:
             continue
+        path = tuple(map(kind_of, labels))
         same = 0
         while same < min(len(way), len(path)) and way[same].label == path[same]:
             same += 1
@@ -242,13 +254,14 @@ def main_paths(texts: list[tuple[tuple[str, ...], str, bool]], dense: list[tuple
         marked = {path for path in sizes if mark in map(article_mark, path)}
         if any(sizes[path] for path in marked):
             return marked
-    plain = {path: tuple(x.partition(".")[0] for x in path) for path, size in sizes.items() if size}
+    plain = {path: tuple(map(kind_of, path)) for path, size in sizes.items() if size}
     plain = {path: kinds for path, kinds in plain.items() if "a" not in kinds}
     total = sum(sizes[path] for path in plain)
     for part in dense if total else ():
+        # Parts of one kind on a page are told apart by their full names.
         named: dict[tuple[str, ...], int] = {}
-        for path in plain:
-            if path[: len(part)] == part:
+        for path, kinds in plain.items():
+            if kinds[: len(part)] == part:
                 named[path[: len(part)]] = named.get(path[: len(part)], 0) + sizes[path]
         if named and 2 * max(named.values()) >= total:
             best = max(named, key=named.__getitem__)
@@ -292,6 +305,10 @@ def _merged_wrapper(table: pa.Table) -> Part:
     return reduce(merged, (Part.load(json.loads(dumped.as_py())) for dumped in table.column("wrapper")))
 
 
+def _merged_rows(table: pa.Table) -> pa.Table:
+    return pa.Table.from_batches([_wrapper_rows({table.column("host")[0].as_py(): _merged_wrapper(table)})])
+
+
 def _dense_rows(table: pa.Table) -> pa.Table:
     return pa.table({"host": table.column("host")[:1], "dense": [json.dumps(dense_parts(_merged_wrapper(table)))]})
 
@@ -304,7 +321,9 @@ def host_of(url):
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host, dense``: the parts with the most text on each host's pages. pages: host, html."""
     local = pages.select("host", "html").mapInArrow(_local_wrappers, "host string, wrapper string")
-    return local.groupBy("host").applyInArrow(_dense_rows, "host string, dense string")
+    group = F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_GROUPS))
+    partly = local.groupBy("host", group.alias("group")).applyInArrow(_merged_rows, "host string, wrapper string")
+    return partly.groupBy("host").applyInArrow(_dense_rows, "host string, dense string")
 
 
 def _extractor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
