@@ -69,6 +69,15 @@ def test_toxic_words_are_learnt_and_clean_rows_stay(spark, odd_texts):
     assert toxicity.score_toxicity(rows.limit(0), model).count() == 0
 
 
+def test_the_order_of_training_rows_does_not_matter(spark):
+    toxic = [(words(i, 20) + " grumble snarl", 1) for i in range(300)]
+    plain = [(words(i + 1000, 20), 0) for i in range(2100)]
+    harsh = [(words(i + 5000, 60) + " snarl", 0) for i in range(200)]
+    one, other = (toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int")) for rows in (toxic + plain + harsh, harsh + plain + toxic))
+    assert one.words == pytest.approx(other.words)
+    assert (one.decay, one.scale) == pytest.approx((other.decay, other.scale), rel=1e-9)
+
+
 def test_labels_join_outside_the_held_out_fold(spark):
     rows = documents(spark, [f"text {i}" for i in range(2000)])
     labels = spark.createDataFrame([(i, i % 2) for i in range(2000)] + [(1, 0), (2, None), (None, 1), (5000, 1)], "doc_id bigint, toxic int")

@@ -14,6 +14,7 @@ NULL and empty texts hold no passage and score as clean text does. A NULL label
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -122,14 +123,38 @@ def _log_odds(counts: DataFrame, toxic_docs: int, clean_docs: int) -> DataFrame:
     )
 
 
-def _segment_decay(scores: np.ndarray) -> float:
+def _clean_scores(labelled: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """From all clean documents: rows ``score, words`` and rows ``best segment, length, documents``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = TokenCache(model.word_score)
+        for batch in batches:
+            found: Counter[tuple[float, int]] = Counter()
+            for text in batch.column("text").to_pylist():
+                tokens = text.split()
+                scores = np.fromiter(map(cache.__getitem__, tokens), np.float64, len(tokens))
+                if len(tokens):
+                    found[max((s for *_, s in maximal_segments(scores)), default=0.0), len(tokens)] += 1
+                # Length 0 marks the words' own scores.
+                for score, n in zip(*(x.tolist() for x in np.unique(scores, return_counts=True)), strict=True):
+                    found[score, 0] += n
+            columns = [pa.array([x for x, _ in found], pa.float64()), pa.array([n for _, n in found], pa.int64()), pa.array(found.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["score", "length", "n"])
+
+    rows = labelled.where("toxic = 0").select("text").mapInArrow(count, "score double, length bigint, n bigint")
+    found = rows.groupBy("score", "length").agg(F.sum("n").alias("n")).toPandas().sort_values(["length", "score"])
+    words, texts = found[found["length"] == 0], found[found["length"] > 0]
+    return words[["score", "n"]].to_numpy(float), texts[["score", "length", "n"]].to_numpy(float)
+
+
+def _segment_decay(scores: np.ndarray, counts: np.ndarray) -> float:
     """The positive root x of mean(exp(x * score)) = 1, by bisection."""
     if not (scores > 0).any():
         return 1.0
     low, high = 1e-6, 20.0
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (low, middle) if np.mean(np.exp(np.minimum(middle * scores, 500))) > 1 else (middle, high)
+        low, high = (low, middle) if np.average(np.exp(np.minimum(middle * scores, 500)), weights=counts) > 1 else (middle, high)
     return low
 
 
@@ -185,14 +210,11 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -
 
 def _calibrated(labelled: DataFrame, model: ToxicityModel) -> ToxicityModel:
     """Fit the law of segment scores on clean text, then the curve from evidence to probability."""
-    cache = TokenCache(model.word_score)
-    clean = labelled.where("toxic = 0").limit(2000).toPandas()["text"]
-    texts = [np.fromiter(map(cache.__getitem__, t.split()), np.float64) for t in clean]
-    scores = np.concatenate([*texts, [-WORD_CHARGE]])
-    decay = _segment_decay(scores)
-    best = [(max((s for *_, s in maximal_segments(x)), default=0.0), len(x)) for x in texts if len(x)]
+    words, texts = _clean_scores(labelled, model)
+    decay = _segment_decay(*np.vstack([words, [-WORD_CHARGE, 1]]).T)
+    best, length, n = texts.T
     # The mean of a Gumbel law lies Euler's constant above its mode, log(scale * length).
-    level = np.mean([decay * s - math.log(n) for s, n in best]) - np.euler_gamma if best else 0.0
+    level = np.average(decay * best - np.log(length), weights=n) - np.euler_gamma if len(texts) else 0.0
     model = ToxicityModel(model.words, model.stems, decay, float(np.exp(level)))
     seen = find_passages(labelled, model, "toxic").select("row", "evidence").toPandas()
     slope, offset = _logistic(seen["evidence"].to_numpy(float), seen["row"].to_numpy(float))
