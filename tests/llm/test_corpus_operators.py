@@ -264,6 +264,14 @@ def test_pages_of_one_host_may_use_several_templates(spark):
     assert sorted((r.page_id, r.text) for r in got) == sorted([*enumerate(bodies)] * 2)
 
 
+def test_article_parts_named_after_their_subject_stay():
+    page = (
+        "<body><div id='search-box'>find</div><article><h2 id='search-algorithms'>Search</h2><section id='related-work'><p>Earlier work.</p></section>"
+        "<p>Thus <math><mi>a</mi><mo>=</mo><mn>2</mn></math>.</p><div class='share'>send</div><section id='comments'>first!</section></article></body>"
+    )
+    assert html_wrappers.extract(page, []) == "Search Earlier work. Thus a=2."
+
+
 def test_wrappers_stay_small_however_parts_are_named():
     pages = [f"<body><article class='{words(i, 3)} {chr(97 + i % 26) * (i // 26 + 1)}'><h2 id='{chr(97 + i % 26) * (i // 26 + 2)}'>Title</h2><p>Text</p></article><{'x' * (i + 1)}>end" for i in range(300)]
     wrappers = list(map(html_wrappers.page_wrapper, pages))
@@ -285,6 +293,21 @@ def test_vector_search_equals_brute_force(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("size", [1e7, 3e8, 1e17])
+def test_vectors_with_large_components_take_part(spark, size):
+    random = np.random.default_rng(6)
+    rows = [(i, [float(x) for x in random.integers(-9, 10, 4) * size]) for i in range(101)]
+    vectors = vector_topk.quantised(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "vec_id", "embedding")
+    got = sorted(map(tuple, vector_topk.top_k(vectors.where("id % 50 = 0"), vectors).collect()))
+    whole = {i: [max(-(2**63), min(2**63 - 1, int(256 * x))) for x in v] for i, v in rows}
+    want = []
+    for q in (0, 50, 100):
+        scores = {i: sum(a * b for a, b in zip(v, whole[q])) for i, v in whole.items() if i != q}
+        scores = sorted((-max(-(2**63) + 1, min(2**63 - 1, s)), i) for i, s in scores.items())[:5]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    assert got == want
+
+
 def test_pairwise_score_and_held_out_quality(spark):
     random = np.random.default_rng(8)
     machine = quality.FactorisationMachine(0.5, random.random(9), random.random((9, 3)))

@@ -8,7 +8,8 @@ optional, and texts become slots. Merging is the same in any order, so tasks fol
 first and only wrappers travel.
 
 The main text lies in a page's article and in none of the parts that serve the page around it, told
-by their tags and by the words in their class, id or role. Each page is judged by the marks that it
+by their tags and by the words in their class, id or role; inside an article only a whole name
+counts, as headings and sections are named after what they say. Each page is judged by the marks that it
 has itself, as a host may use several templates. Where a page doesn't mark its article, the wrapper
 tells which part has the most text outside links on the host's pages; it takes the article's place
 if it holds at least half of the page's text, or else the next such part. If none does, all text
@@ -36,7 +37,7 @@ from zonewise.llm.texts import read_table
 
 # One piece of markup; what lies between pieces is text.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|textarea|svg|iframe|math)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|textarea|svg|iframe)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<[!?][^>]*+>?|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z][^>]*+>?",
     re.S | re.I,
 )
@@ -44,7 +45,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACES = re.compile(r"\s+")
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
+INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img math mfrac mi mn mo mrow msqrt msub msubsup msup mtext".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag ends an open one of its group, as far as the nearest of the tags that hold them.
 CLOSES = {
     **dict.fromkeys("p div ul ol dl table h1 h2 h3 h4 h5 h6 article section aside header footer nav main form blockquote pre figure hr address fieldset details".split(), frozenset(["p"])),
@@ -86,11 +88,15 @@ class Part:
 
 
 def label_of(tag: str, attributes: str) -> str:
-    """The tag with the words of its class, id and role, which tell parts of one tag apart."""
+    """The tag with the words of its class, id and role, which tell parts of one tag apart.
+
+    Names that are a single word stand once more, behind "=".
+    """
     if "=" not in attributes:
         return tag
-    words = {w.lower() for m in NAMES.finditer(attributes) for w in WORDS.findall("".join(filter(None, m.groups())))}
-    return ".".join([tag, *sorted(words)])
+    names = [name for m in NAMES.finditer(attributes) for name in "".join(filter(None, m.groups())).split()]
+    words = {w.lower() for name in names for w in WORDS.findall(name)}
+    return ".".join([tag, *sorted(words), *sorted({f"={name.lower()}" for name in names if name.isalpha()})])
 
 
 @lru_cache(100_000)
@@ -212,6 +218,13 @@ def is_service(label: str) -> bool:
     return tag in SERVICE_TAGS or not SERVICE_WORDS.isdisjoint(words) and tag not in ("html", "body")
 
 
+@lru_cache(100_000)
+def is_service_inside(label: str) -> bool:
+    """Whether a part of an article serves the page: there, ids and classes may hold any word of the text."""
+    tag, *words = label.split(".")
+    return tag in SERVICE_TAGS or tag not in HEADINGS and any(w[0] == "=" and w[1:] in SERVICE_WORDS for w in words)
+
+
 @lru_cache(100_000)
 def article_mark(label: str) -> str | None:
     """How a part is marked as the article, if it is."""
@@ -221,7 +234,13 @@ def article_mark(label: str) -> str | None:
 
 def serves(path: tuple[str, ...]) -> bool:
     """Whether text at this path belongs to a part that serves the page."""
-    return any(is_service(label) and article_mark(label) not in ARTICLE_TAGS for label in path)
+    inside = False
+    for label in path:
+        if article_mark(label) in ARTICLE_TAGS:
+            inside = True
+        elif is_service_inside(label) if inside else is_service(label):
+            return True
+    return False
 
 
 def _own_text(part: Part) -> int:

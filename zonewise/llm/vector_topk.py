@@ -6,7 +6,8 @@ visits the blocks of a range in the order of their bounds, scores a block as a w
 soon as the next bound falls below its k-th best score. The ranges' short lists then merge.
 
 Components become integers, floor(scale * x), so scores are exact and equal everywhere; ties go to
-the smaller id. Vectors that are NULL, empty or hold a NULL or non-finite component take no part,
+the smaller id. Scores beyond 64 bits count as the greatest or least 64-bit number, and so do
+components. Vectors that are NULL, empty or hold a NULL or non-finite component take no part,
 nor do rows without an id. Vectors of different lengths never meet. Rows that repeat an id are
 candidates of their own; a query never finds a row of its own id.
 """
@@ -26,23 +27,24 @@ SCALE = 256
 NEIGHBOURS = 5
 # Vectors in a block, in a range of ids, and queries that visit a range together.
 BLOCK_ROWS, RANGE_ROWS, QUERY_ROWS = 256, 8192, 512
+# The least and the greatest score that is told from others.
+LIMITS = (-(2**63) + 1, 2**63 - 1)
 PACKED = "size int, part bigint, ids binary, vectors binary"
 
 
 def quantised(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id, size, vector`` with integer components, for the rows that take part."""
     x = F.col(vector_column).cast("array<double>")
-    limit = 2.0**31 / SCALE
-    usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < limit)) & (F.size(x) > 0)
+    usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & (F.size(x) > 0)
     rows = vectors.where(F.col(id_column).isNotNull() & x.isNotNull() & usable)
-    whole = F.transform(x, lambda v: F.floor(v * SCALE).cast("int"))
+    whole = F.transform(x, lambda v: F.floor(v * SCALE).cast("bigint"))
     return rows.select(F.col(id_column).cast("bigint").alias("id"), F.size(x).alias("size"), whole.alias("vector"))
 
 
 def _pack(table: pa.Table) -> pa.Table:
     """One row for a group of rows ``size, part, id, vector``, in id order."""
     table = table.sort_by("id")
-    values = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype("<i4")
+    values = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype("<i8")
     return pa.table({
         "size": pa.array([table.column("size")[0].as_py()], pa.int32()),
         "part": pa.array([table.column("part")[0].as_py()], pa.int64()),
@@ -70,17 +72,18 @@ def packed(rows: DataFrame, limit: int) -> DataFrame:
 
 def _unpacked(row: dict, prefix: str) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(row[f"{prefix}ids"], "<i8")
-    return ids, np.frombuffer(row[f"{prefix}vectors"], "<i4").reshape(len(ids), row["size"]).astype(np.float64)
+    return ids, np.frombuffer(row[f"{prefix}vectors"], "<i8").reshape(len(ids), row["size"])
 
 
 def best_in_range(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
     """The k best ``(query_id, id, score)`` of each query among these vectors.
 
-    Products of quantised components stay below 2**53 for ordinary embeddings, where doubles are
-    exact; larger ones are summed as whole numbers.
+    Sums of products stay below 2**53 for ordinary embeddings, where doubles are exact and fast.
+    Larger ones are summed as 64-bit integers, and the largest as integers of any size.
     """
-    if np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1] >= 2**53:
-        queries, vectors = queries.astype(object).astype(np.int64), vectors.astype(np.int64)
+    largest = max(map(abs, (int(queries.min()), int(queries.max())))) * max(map(abs, (int(vectors.min()), int(vectors.max())))) * vectors.shape[1]
+    kind = np.float64 if largest < 2**53 else np.int64 if largest < 2**63 else object
+    queries, vectors = queries.astype(kind), vectors.astype(kind)
     starts = np.arange(0, len(ids), BLOCK_ROWS)
     high, low = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
@@ -96,12 +99,12 @@ def best_in_range(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         for number in np.unique(block).tolist():
             mine = active[block == number]
             part = slice(starts[number], starts[number] + BLOCK_ROWS)
-            new = (queries[mine] @ vectors[part].T).astype(np.int64)
+            new = np.clip(queries[mine] @ vectors[part].T, *LIMITS).astype(np.int64) if kind is object else (queries[mine] @ vectors[part].T).astype(np.int64)
             own = query_ids[mine][:, None] == ids[part]
             new[own] = np.iinfo(np.int64).min
             names = np.where(own, np.iinfo(np.int64).max, ids[part])
             new, names = np.hstack([scores[mine], new]), np.hstack([found[mine], names])
-            top = np.lexsort((names, -new.astype(np.float64)), axis=1)[:, :k]
+            top = np.lexsort((names, ~new), axis=1)[:, :k]
             scores[mine], found[mine] = np.take_along_axis(new, top, 1), np.take_along_axis(names, top, 1)
         if not len(active):
             break
