@@ -4,7 +4,6 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import data_root
 from zonewise.plans.ingest import ingest_lines
@@ -35,10 +34,27 @@ def test_files_bind_by_header_like_the_line_ingest(spark, tmp_path):
     parsed = read_trip_files(spark, paths)
     got = Counter(tuple(r[c] for c in ["month", *FIELDS]) for r in parsed.where("kind = 'trips'").collect())
     lines = spark.createDataFrame([(r["file_name"], r["line_number"], r["line"]) for r in table], CSV_LINES_SCHEMA)
-    trips, _ = ingest_lines(spark, lines, str(tmp_path / "ingest"))
+    trips, quarantine = ingest_lines(spark, lines, str(tmp_path / "ingest"))
     expected = Counter(tuple(r[c] for c in ["month", *FIELDS]) for r in trips.collect())
     assert got == expected
-    assert parsed.where("kind = 'quarantine'").where(F.col("reason").isNull()).count() == 0
+    bad = parsed.where("kind = 'quarantine'").select("month", "line", "reason").collect()
+    # A carriage return at a line's end is part of the line break.
+    assert Counter(map(tuple, bad)) == Counter((r["month"], r["line"].removesuffix("\r"), r["reason"]) for r in quarantine.collect())
+
+
+def test_plan_does_not_grow_with_the_number_of_files(spark, tmp_path):
+    # Made-up files, each with its own order of columns, and one with odd lines.
+    for i in range(40):
+        fields = FIELDS[i % 17 :] + FIELDS[: i % 17]
+        (tmp_path / f"a b{i}.csv").write_text(",".join(fields) + "\n" + ",".join(str(i) if f == "vendor_id" else "" for f in fields) + "\n")
+    odd = ["", ",".join(FIELDS), ",".join(FIELDS), 'a "quoted, line', "x\x01y", "   ", "9" + "," * 16, "long " * 9000]
+    (tmp_path / "odd.csv").write_text("\n".join(odd) + "\n")
+    parsed = read_trip_files(spark, {1: [str(tmp_path / f"a b{i}.csv") for i in range(40)], 2: str(tmp_path / "odd.csv")})
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Union" not in plan
+    rows = parsed.select("month", "vendor_id", "line").collect()
+    assert sorted(r.vendor_id for r in rows if r.month == 1) == list(range(40))
+    assert Counter((r.vendor_id, r.line) for r in rows if r.month == 2) == Counter([(9, None), *((None, odd[i]) for i in (2, 3, 4, 7))])
 
 
 def test_header_without_every_field_is_rejected(spark, tmp_path):

@@ -17,6 +17,8 @@ invalid line, a repeated header included, is quarantined with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,24 +69,30 @@ def file_month(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"([0-9]{4})-([0-9]{2})", 2).try_cast("int")
 
 
+def header_fields(first: DataFrame) -> DataFrame:
+    """For ``header`` lines: field count, canonical names, compact text, and each trip field's 1-based position (0 if absent).
+
+    Other columns stay.
+    """
+    names = first.withColumns({
+        "names": F.transform(F.split("header", ",", -1), canonical_name),
+        "header_compact": _compact(F.col("header")),
+    })
+    return names.drop("header").withColumns({
+        "header_fields": F.size("names"),
+        "distinct_names": F.size(F.array_distinct("names")) == F.size("names"),
+        **{f"pos_{name}": F.array_position("names", F.lit(name)).cast("int") for name, _ in TRIP_FIELDS},
+    })
+
+
 def headers(lines: DataFrame) -> DataFrame:
-    """Per file: header field count, canonical names, compact header text, and each trip field's 1-based position (0 if absent)."""
-    first = lines.where(F.col("line_number") == 1).select(
-        "file_name", _text(F.col("line")).alias("header")
-    )
-    names = first.select(
-        "file_name",
-        F.transform(F.split("header", ",", -1), canonical_name).alias("names"),
-        _compact(F.col("header")).alias("header_compact"),
-    )
-    return names.select(
-        "file_name",
-        "header_compact",
-        F.size("names").alias("header_fields"),
-        "names",
-        *[F.array_position("names", F.lit(name)).cast("int").alias(f"pos_{name}") for name, _ in TRIP_FIELDS],
-        (F.size(F.array_distinct("names")) == F.size("names")).alias("distinct_names"),
-    )
+    """What ``header_fields`` tells about line 1 of every file."""
+    return header_fields(lines.where(F.col("line_number") == 1).select("file_name", _text(F.col("line")).alias("header")))
+
+
+def complete_header() -> Column:
+    """Whether a header names every trip field once."""
+    return F.col("distinct_names") & (F.least(*[F.col(f"pos_{name}") for name, _ in TRIP_FIELDS]) > 0)
 
 
 def typed_value(raw: Column, dtype: T.DataType) -> Column:
@@ -105,20 +113,30 @@ def parse_lines(lines: DataFrame, max_broadcast_headers: int = MAX_BROADCAST_HEA
     the key, ``month`` from the file name, the original ``line`` (NULL on trips) and the typed
     trip fields (NULL on quarantined lines).
     """
-    head = headers(lines)
+    body = lines.where(F.col("line_number") != 1).withColumn("month", file_month(F.col("file_name")))
+    return parse_body(body, headers(lines), ("file_name", "line_number", "month"), max_broadcast_headers)
+
+
+def parse_body(
+    body: DataFrame, head: DataFrame, keys: Sequence[str], max_broadcast_headers: int = MAX_BROADCAST_HEADERS
+) -> DataFrame:
+    """The lines after the headers, parsed by the header of their file.
+
+    ``body`` holds ``file_name, line``; ``head`` holds ``header_fields`` by ``file_name``. The
+    result has the columns of ``parse_lines``, with ``keys`` of either side as the key.
+    """
     if head.limit(max_broadcast_headers + 1).count() <= max_broadcast_headers:
         head = F.broadcast(head)
-    body = lines.where(F.col("line_number") != 1).withColumn("text", _text(F.col("line")))
+    body = body.withColumn("text", _text(F.col("line")))
     body = body.where(F.trim(F.col("text")) != F.lit(""))
     joined = body.join(head, "file_name", "left").withColumn("fields", F.split("text", ",", -1))
 
     # Stage the work in projections that each reference the previous one by
     # name, so every field is cut, trimmed and parsed exactly once per line.
-    keep = ["file_name", "line_number", "line", "text", "fields", "header_fields", "names", "header_compact", "distinct_names"]
-    positions = [f"pos_{name}" for name, _ in TRIP_FIELDS]
+    keep = [*keys, "line", "text", "fields", "header_fields", "header_compact"]
     cut = joined.select(
         *keep,
-        F.least(*[F.col(p) for p in positions]).alias("min_pos"),
+        complete_header().alias("complete_header"),
         *[
             F.nullif(F.trim(F.try_element_at(F.col("fields"), F.when(F.col(f"pos_{name}") > 0, F.col(f"pos_{name}")))), F.lit("")).alias(f"raw_{name}")
             for name, _ in TRIP_FIELDS
@@ -131,7 +149,7 @@ def parse_lines(lines: DataFrame, max_broadcast_headers: int = MAX_BROADCAST_HEA
     field_count = F.size("fields")
     reason = (
         F.when(F.col("header_fields").isNull(), F.lit("file has no header line"))
-        .when(~(F.col("distinct_names") & (F.col("min_pos") > 0)), F.lit("header does not name every trip field once"))
+        .when(~F.col("complete_header"), F.lit("header does not name every trip field once"))
         .when(field_count != F.col("header_fields"),
               F.format_string("expected %d fields, found %d", F.col("header_fields"), field_count))
         .when(_compact(F.col("text")) == F.col("header_compact"), F.lit("repeated header"))
@@ -142,9 +160,7 @@ def parse_lines(lines: DataFrame, max_broadcast_headers: int = MAX_BROADCAST_HEA
     return checked.select(
         F.when(valid, F.lit(TRIPS_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
         "reason",
-        "file_name",
-        "line_number",
-        file_month(F.col("file_name")).alias("month"),
+        *keys,
         F.when(~valid, F.col("line")).alias("line"),
         *[F.when(valid, F.col(f"val_{name}")).cast(dtype).alias(name) for name, dtype in TRIP_FIELDS],
     )

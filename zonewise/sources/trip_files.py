@@ -1,110 +1,75 @@
 """Reading monthly trip CSV files and the zone lookup CSV directly.
 
-Each trip file is read with its own header, so columns bind by name whatever
-their order or spelling; its month comes from the caller, as the file a record
-arrived in decides its month. Values are parsed strictly, the same way as the
-line-level ingest; rows with a wrong number of fields (Spark's malformed
-records) or an unparseable value are returned as quarantined rows instead of
-being coerced.
+All trip files are read together, however many there are. One scan picks each file's first line; a
+second reads all other lines, and every line is cut and parsed by the header of its own file, the
+same way as in the line-level ingest. So columns bind by name whatever their order or spelling. A
+record's month comes from the caller, as the file it arrived in decides its month. Lines that don't
+parse are returned as quarantined rows with their original text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonewise.session import work_root
 from zonewise.sources.tables import TRIP_FIELDS, ZONES_SCHEMA
-from zonewise.sources.trip_csv import HEADER_ALIASES, QUARANTINE_KIND, TRIPS_KIND, typed_value
+from zonewise.sources.trip_csv import MAX_BROADCAST_HEADERS, complete_header, header_fields, parse_body
 
-CORRUPT = "_corrupt_record"
-
-# Trip files are unquoted, so quoting is switched off: a stray quote in a
-# damaged line must not swallow the lines after it.
-_READ_OPTIONS = {
-    "header": "true",
-    "quote": "\u0000",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# A CSV reader with a header skips the first line of each file. These options keep it from doing
+# anything else: the separator ends no field in practice, and a line that holds it is kept as corrupt.
+_WHOLE_LINES = {"header": "true", "sep": "\u0001", "quote": "\u0000", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt"}
 
 # Columns of a parsed trip file row, in order.
-TRIP_FILE_COLUMNS = ("kind", "reason", "file_name", "month") + tuple(name for name, _ in TRIP_FIELDS)
+TRIP_FILE_COLUMNS = ("kind", "reason", "file_name", "month", "line") + tuple(name for name, _ in TRIP_FIELDS)
 
 
-def _canonical(name: str) -> str:
-    low = name.strip().lower()
-    return HEADER_ALIASES.get(low, low)
+def _file_name() -> Column:
+    """The file a row was read from; local paths are written with one or three slashes, here with one."""
+    return F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/")).alias("file_name")
 
 
-def header_of(spark: SparkSession, path: str, quoted: bool = False) -> list[str]:
-    """The column names in a CSV file's header line; ``quoted`` files may quote them."""
-    options = {"header": "true"} if quoted else {"header": "true", "quote": "\u0000"}
-    return spark.read.options(**options).csv(path).columns
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``file_name, header``: the first line of every text file that isn't blank."""
+    lines = spark.read.text(list(paths)).select(
+        _file_name(),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+        # Rises from line to line within a block.
+        F.monotonically_increasing_id().alias("position"),
+    )
+    first = lines.where((F.col("block_start") == 0) & (F.trim("line") != ""))
+    return first.groupBy("file_name").agg(F.min_by("line", "position").alias("header"))
 
 
-def read_trip_layout(spark: SparkSession, paths: Sequence[str], names: Sequence[str], month: int) -> DataFrame:
-    """Trip CSV files that share one header, in one scan, every row tagged with ``month``.
-
-    Raises ``ValueError`` when the header does not name every trip field once.
-    """
-    canonical = [_canonical(n) for n in names]
-    missing = [f for f, _ in TRIP_FIELDS if canonical.count(f) != 1]
-    if missing:
-        raise ValueError(f"{paths[0]}: header does not name {', '.join(missing)} exactly once")
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT, T.StringType())])
-    raw = spark.read.options(**_READ_OPTIONS).schema(schema).csv(list(paths))
-    by_field = {c: n for n, c in zip(names, canonical)}
-    cut = raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col(CORRUPT),
-        *[F.nullif(F.trim(F.col(f"`{by_field[f]}`")), F.lit("")).alias(f"raw_{f}") for f, _ in TRIP_FIELDS],
-    )
-    typed = cut.select("*", *[typed_value(F.col(f"raw_{f}"), t).alias(f"val_{f}") for f, t in TRIP_FIELDS])
-    bad = F.concat_ws(",", *[F.when(F.col(f"raw_{f}").isNotNull() & F.col(f"val_{f}").isNull(), F.lit(f)) for f, _ in TRIP_FIELDS])
-    reason = (
-        F.when(F.col(CORRUPT).isNotNull(), F.lit(f"expected {len(names)} fields"))
-        .when(bad != F.lit(""), F.concat(F.lit("unparseable: "), bad))
-    )
-    checked = typed.withColumn("reason", reason)
-    valid = F.col("reason").isNull()
-    return checked.select(
-        F.when(valid, F.lit(TRIPS_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
-        "reason",
-        "file_name",
-        F.lit(int(month)).alias("month"),
-        *[F.when(valid, F.col(f"val_{f}")).cast(t).alias(f) for f, t in TRIP_FIELDS],
-    )
+def later_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``file_name, line``: all lines but the first of every text file, blank ones left out."""
+    raw = spark.read.options(**_WHOLE_LINES).schema("line string, corrupt string").csv(list(paths))
+    return raw.select(_file_name(), F.coalesce("corrupt", "line").alias("line"))
 
 
 def read_trip_files(
-    spark: SparkSession, paths_by_month: Mapping[int, str | Sequence[str]], concurrent_headers: int = 16
+    spark: SparkSession, paths_by_month: Mapping[int, str | Sequence[str]], max_broadcast_headers: int = MAX_BROADCAST_HEADERS
 ) -> DataFrame:
-    """Every monthly file, parsed and appended: ``kind, reason, file_name, month`` and the trip fields.
+    """Every monthly file, parsed: ``kind, reason, file_name, month, line`` and the trip fields.
 
-    Each file's header is read on its own (a one-line read, up to
-    ``concurrent_headers`` at a time); files are then grouped by month and
-    header layout, and each group is read in a single scan, so the plan has
-    one scan per layout and month rather than one per file.
+    ``line`` is the original text of a quarantined row and NULL on trips. Paths may be files,
+    folders or patterns. Raises ``ValueError`` when a file's header does not name every trip field once.
     """
-    files = [
-        (int(month), path)
-        for month, paths in sorted(paths_by_month.items())
-        for path in ([paths] if isinstance(paths, str) else paths)
-    ]
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_headers)) as pool:
-        headers = list(pool.map(lambda f: tuple(header_of(spark, f[1])), files))
-    groups: dict[tuple[int, tuple[str, ...]], list[str]] = {}
-    for (month, path), names in zip(files, headers):
-        groups.setdefault((month, names), []).append(path)
-    parts = [read_trip_layout(spark, paths, names, month) for (month, names), paths in groups.items()]
-    return reduce(DataFrame.unionByName, parts)
+    by_month = {int(month): [paths] if isinstance(paths, str) else list(paths) for month, paths in paths_by_month.items()}
+    everything = [path for paths in by_month.values() for path in paths]
+    months = spark.createDataFrame(
+        [(name.replace(":///", ":/"), month) for month, paths in by_month.items() for name in spark.read.text(paths).inputFiles()],
+        "file_name string, month int",
+    )
+    work_root(spark)
+    head = header_fields(first_lines(spark, everything)).join(months, "file_name").checkpoint()
+    if bad := head.where(~complete_header()).select("file_name").first():
+        raise ValueError(f"{bad['file_name']}: header does not name every trip field exactly once")
+    return parse_body(later_lines(spark, everything), head, ("file_name", "month"), max_broadcast_headers)
 
 
 def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -113,7 +78,7 @@ def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
     Text is kept as written, so 'NV', 'NA' and 'N/A' stay text; ``location_id``
     must parse as an integer.
     """
-    names = header_of(spark, path, quoted=True)
+    names = spark.read.csv(path, header=True).columns
     wanted = {"locationid": "location_id", "location_id": "location_id", "borough": "borough",
               "zone": "zone", "service_zone": "service_zone"}
     by_field = {wanted[n.strip().lower()]: n for n in names if n.strip().lower() in wanted}
