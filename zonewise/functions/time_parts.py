@@ -57,3 +57,14 @@ def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
 
     a, b = _col(start), _col(end)
     return F.datediff(b, a).cast("bigint") * 86400 + in_day(b) - in_day(a)
+
+
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds since the start of 1970 on the wall clock, a whole number to sort and subtract."""
+    return (elapsed_seconds(F.lit("1970-01-01").cast("timestamp_ntz"), ts) * 1_000_000).cast("bigint")
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The wall-clock timestamp cut to its full hour."""
+    t = _col(ts)
+    return F.to_date(t).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(t))

@@ -35,6 +35,7 @@ LONGEST_TRIPS = "month int, rank int, pu_zone string, do_zone string, max_distan
 PRICIEST_TRIPS = "month int, rank int, pu_zone string, do_zone string, max_fare double"
 ZONE_VERTICES = "zone string"
 ROUTE_EDGES = "src string, dst string, weight bigint"
+OPEN_TRIP_COUNTS = "level int, month int, src string, dst string, day date, hour int, trips bigint"
 CLUSTER_PROFILE = (
     "cluster int, avg_fare double, avg_distance double, avg_passenger double, avg_tip double, "
     "var_fare double, var_distance double, var_passenger double, var_tip double"
