@@ -53,6 +53,7 @@ CASES = {
     "fleet_in_use": (planning.fleet_in_use, fleet.FLEET_IN_USE_SQL),
     "route_travel_times": (planning.route_travel_times, travel_times.ROUTE_TRAVEL_TIMES_SQL),
     "streaming_zone_pickups": (streams.streaming_zone_pickups, demand.PICKUPS_SQL),
+    "streaming_hourly_pickups": (streams.streaming_hourly_pickups, streams.HOURLY_PICKUPS_SQL),
     "streaming_route_stats": (streams.streaming_route_stats, routes.ROUTE_GRAPH_SQL),
     "streaming_daypart_pickups": (streams.streaming_daypart_pickups, demand.DAYPART_PICKUPS_SQL),
 }

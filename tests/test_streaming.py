@@ -51,6 +51,23 @@ def test_counters_survive_restarts(spark, sf001, tmp_path, build, columns, sql):
     assert diff(result.toPandas(), duckdb_rows(sql, sf001)) is None
 
 
+def test_resent_records_count_once_however_late(spark, sf0001, tmp_path):
+    source, run = str(tmp_path / "incoming"), str(tmp_path / "run")
+    trips = spark.read.parquet(table_path(sf0001, "taxi_trips"))
+    # The third delivery repeats a part of the first, with far later records in between.
+    deliveries = [trips.where("source_month < 3"), trips.where("source_month >= 3"), trips.where("source_month < 3 AND record_id % 7 = 0")]
+    for step, delivery in enumerate(deliveries):
+        delivery.repartition(2).write.parquet(f"{source}/arrival-{step}")
+        if step == 2:
+            _forget_last_batch(f"{run}/checkpoint")
+        with jobs.state_on_disk(spark):
+            result = jobs.run_counter(
+                spark, f"{source}/*", table_path(sf0001, "taxi_zones"), jobs.hourly_pickup_counts, jobs.HOURLY_PICKUPS,
+                f"{run}/counts", f"{run}/checkpoint", max_files_per_trigger=1,
+            )
+    assert diff(result.toPandas(), duckdb_rows(jobs.HOURLY_PICKUPS_SQL, sf0001)) is None
+
+
 def test_ingest_survives_restarts(spark, sf001, tmp_path):
     source, run = str(tmp_path / "incoming"), str(tmp_path / "run")
     lines = spark.read.schema(CSV_LINES_SCHEMA).parquet(table_path(sf001, "trip_csv_lines"))

@@ -1,10 +1,11 @@
-"""Jobs on single trips and their neighbours: fares, shared rides, idle cabs, best deals, common and open groups."""
+"""Jobs on single trips and their neighbours: fares, shared rides, idle cabs, best deals,
+common and open groups; and on zones and months: quickest ways, shifts of demand, changes of the feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonewise.operators import profiles, rebalancing, sequences, tradeoffs
+from zonewise.operators import communities, connections, feed_check, profiles, rebalancing, sequences, shifts, tradeoffs
 from zonewise.plans.reports import inputs
 from zonewise.session import fresh_dir
 from zonewise.sources import reports as rep
@@ -35,6 +36,26 @@ def route_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tradeoffs.route_tradeoffs(_trips(spark, data_dir))
 
 
+def fastest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quickest way between any two zones, through others where that is quicker."""
+    return connections.fastest_connections(*inputs(spark, data_dir))
+
+
+def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of zones that exchange most trips with each other."""
+    return communities.zone_communities(*inputs(spark, data_dir))
+
+
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours at which each zone's demand moved to another level."""
+    return shifts.demand_shifts(_trips(spark, data_dir))
+
+
+def month_feed_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field of a monthly delivery has moved since the month before."""
+    return feed_check.month_feed_check(_trips(spark, data_dir))
+
+
 def frequent_trip_profiles(spark: SparkSession, data_dir: str, min_share: float = profiles.MIN_SHARE) -> DataFrame:
     """Every combination of traits that makes up ``min_share`` of all trips."""
     return profiles.frequent_trip_profiles(*inputs(spark, data_dir), min_share)

@@ -11,13 +11,15 @@ a restart replaces its own earlier attempt instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from zonewise.functions.time_parts import hour_start
 from zonewise.operators.demand import with_daypart
 from zonewise.operators.enrich import ZoneLookup, check_zones, label, label_names
 from zonewise.sources import committed, trip_csv
@@ -26,6 +28,18 @@ from zonewise.sources.tables import CSV_LINES, TRIPS, ZONES, read_zones, streame
 from zonewise.streaming.sources import stream_csv_lines, stream_trips
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, not in memory: for state that grows with the records."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _result_schema(columns: str) -> T.StructType:
     schema = T.StructType.fromDDL(columns)
     return T.StructType(list(schema.fields) + [T.StructField(committed.ATTEMPT, T.StringType())])
@@ -34,6 +48,7 @@ def _result_schema(columns: str) -> T.StructType:
 ZONE_PICKUPS = "month int, pu_zone string, trips bigint"
 ROUTE_STATS = "month int, src string, dst string, trips bigint, avg_fare double"
 DAYPART_PICKUPS = "month int, daypart string, pu_zone string, trips bigint"
+HOURLY_PICKUPS = "hour_start timestamp_ntz, pu_zone string, trips bigint"
 
 
 def zone_pickup_counts(stream: DataFrame, lookup: ZoneLookup) -> DataFrame:
@@ -56,6 +71,15 @@ def daypart_pickup_counts(stream: DataFrame, lookup: ZoneLookup) -> DataFrame:
     return named.groupBy("month", "daypart", "pu_zone").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def hourly_pickup_counts(stream: DataFrame, lookup: ZoneLookup) -> DataFrame:
+    """Running pickups per clock hour and pickup zone name, resent records counted once.
+
+    A copy may arrive at any time after its record, so the ids seen stay in the state for good.
+    """
+    records = stream.select("record_id", "pu_location_id", hour_start("tpep_pickup_datetime").alias("hour_start")).dropDuplicates(["record_id"])
+    return label(records, lookup, "pu_location_id", "pu").groupBy("hour_start", "pu_zone").agg(F.count(F.lit(1)).alias("trips"))
+
+
 def write_snapshots(counts: DataFrame, out: str, checkpoint: str, columns: str, trigger: dict | None = None) -> StreamingQuery:
     """Start a stream that stores the complete counts after every micro-batch."""
     names = [c.strip().split(" ")[0] for c in columns.split(",")]
@@ -115,6 +139,12 @@ def streaming_daypart_pickups(spark: SparkSession, data_dir: str, run_dir: str |
     return _counter(spark, data_dir, run_dir, daypart_pickup_counts, DAYPART_PICKUPS, "daypart_pickups")
 
 
+def streaming_hourly_pickups(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the trip files of a data folder into running pickups per hour and zone."""
+    with state_on_disk(spark):
+        return _counter(spark, data_dir, run_dir, hourly_pickup_counts, HOURLY_PICKUPS, "hourly_pickups")
+
+
 INGEST_SCHEMA = T.StructType(
     list(trip_csv.PARSED_SCHEMA.fields)
     + [T.StructField("batch_id", T.LongType()), T.StructField(committed.ATTEMPT, T.StringType())]
@@ -162,3 +192,9 @@ def streaming_trip_ingest(spark: SparkSession, data_dir: str, run_dir: str | Non
     """Stream the ``trip_csv_lines`` files of a data folder through the ingest."""
     run = run_dir or fresh_dir(spark, "streams", "trip_ingest")
     return run_ingest(spark, streamed_path(data_dir, CSV_LINES), f"{run}/tables", f"{run}/checkpoint")
+
+
+HOURLY_PICKUPS_SQL = """
+SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, zone AS pu_zone, count(DISTINCT record_id) AS trips
+FROM taxi_trips LEFT JOIN taxi_zones ON location_id = pu_location_id GROUP BY ALL
+"""
