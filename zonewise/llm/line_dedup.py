@@ -89,31 +89,45 @@ class PerfectHash:
 
 
 class Shard:
-    """The keys of one part of the hash range with what is known about each."""
+    """The keys of one part of the hash range with what is known about each.
+
+    Different lines may share a 64-bit key. The first of them takes the key's place in the arrays;
+    the few others lie behind the arrays, in the order of their fingerprints.
+    """
+
+    FIELDS = ("bits", "sizes", "fingerprints", "counts", "keepers")
 
     def __init__(self, index: PerfectHash, fingerprints: np.ndarray, counts: np.ndarray, keepers: np.ndarray):
         self.index, self.fingerprints, self.counts, self.keepers = index, fingerprints, counts, keepers
+        self.size = int(np.bitwise_count(index.bits).sum())
 
     @classmethod
     def build(cls, keys, fingerprints, counts, keepers) -> Shard:
-        index = PerfectHash.build(keys)
-        order = np.argsort(index.places(keys))
+        distinct, first = np.unique(keys, return_index=True)
+        index = PerfectHash.build(distinct)
+        others = np.setdiff1d(np.arange(len(keys)), first)
+        order = np.concatenate([first[np.argsort(index.places(distinct))], others[np.argsort(fingerprints[others])]])
         return cls(index, fingerprints[order], np.minimum(counts[order], 2**32 - 1).astype(np.uint32), keepers[order])
 
     def dump(self) -> bytes:
         out = io.BytesIO()
-        np.savez(out, bits=self.index.bits, sizes=self.index.sizes, fingerprints=self.fingerprints, counts=self.counts, keepers=self.keepers)
+        np.savez(out, **dict(zip(self.FIELDS, (self.index.bits, self.index.sizes, self.fingerprints, self.counts, self.keepers), strict=True)))
         return out.getvalue()
 
     @classmethod
     def load(cls, file) -> Shard:
         with np.load(io.BytesIO(file.read())) as x:
-            return cls(PerfectHash(x["bits"], x["sizes"]), x["fingerprints"], x["counts"], x["keepers"])
+            bits, sizes, *arrays = (x[name] for name in cls.FIELDS)
+            return cls(PerfectHash(bits, sizes), *arrays)
 
     def lookup(self, keys: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many documents hold each key (0 if unknown), and which of them keeps it."""
         places = self.index.places(keys)
         known = (places >= 0) & (self.fingerprints[places] == fingerprints)
+        if self.size < len(self.fingerprints):
+            among = np.minimum(self.size + np.searchsorted(self.fingerprints[self.size :], fingerprints), len(self.fingerprints) - 1)
+            behind = ~known & (self.fingerprints[among] == fingerprints)
+            places, known = np.where(behind, among, places), known | behind
         return np.where(known, self.counts[places], 0), self.keepers[places]
 
 
@@ -178,7 +192,6 @@ def repeated_lines(documents: DataFrame, min_length: int, min_documents: int) ->
     counted = keys.groupBy("key", "fingerprint").agg(
         F.count("*").alias("documents"), F.coalesce(F.max("doc_id"), F.lit(NO_DOCUMENT)).alias("keeper")
     )
-    # Two keys with one 64-bit hash can't both have a place; the fingerprint tells the more frequent.
     counted = stored(counted.where(F.col("documents") >= min_documents), "lines")
     shards = max(1, -(-counted.count() // SHARD_KEYS))
     number = F.pmod(F.shiftrightunsigned("key", 32), F.lit(shards))
