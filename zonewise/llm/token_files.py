@@ -34,6 +34,8 @@ from zonewise.session import fresh_dir
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 FRAME_TOKENS = 1 << 18
+# A task holds the compressed file that it writes, and starts a new one at this size.
+FILE_TOKENS = 1 << 26
 MAX_CACHED_CHUNKS = 1_000_000
 # Magic numbers of the zstandard format: a skippable frame, the seek table's frame and its footer.
 DOCUMENTS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -84,13 +86,14 @@ class TokenFileWriter:
         self.frames: list[tuple[int, int, int]] = []
         self.documents: list[tuple[int, int, int]] = []  # doc_id, whether it is NULL, ids
         self.held: list[np.ndarray] = []
-        self.held_ids = 0
+        self.held_ids = self.n_tokens = 0
         self.compressor = zstandard.ZstdCompressor(level=3, write_checksum=True)
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
         self.documents.append((doc_id or 0, doc_id is None, len(ids)))
         self.held.append(ids)
         self.held_ids += len(ids)
+        self.n_tokens += len(ids)
         if self.held_ids >= FRAME_TOKENS:
             self._close_frame()
 
@@ -157,26 +160,33 @@ class TokenFileReader:
         return self._frame(number)[start - first : end - first]
 
 
-def _writer(tokenizer_json, folder: str):
+def _writer(tokenizer_json, folder: str, file_tokens: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = encoder_of(tokenizer_json.value), TokenFileWriter()
+        encoder, task, number = encoder_of(tokenizer_json.value), TaskContext.get().partitionId(), 0
+
+        def written(writer: TokenFileWriter) -> pa.RecordBatch:
+            part = (task << 32) + number
+            name = write_new(folder, f"tokens-{task:06d}-{number:04d}", writer.finish())
+            return pa.RecordBatch.from_pydict({"part": [part], "file": [name], "n_tokens": [writer.n_tokens]})
+
+        writer = TokenFileWriter()
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 writer.add(doc_id, np.append(encoder.encode(text), np.uint32(END_ID)))
+                if writer.n_tokens >= file_tokens:
+                    yield written(writer)
+                    writer, number = TokenFileWriter(), number + 1
         if writer.documents:
-            part = TaskContext.get().partitionId()
-            total = sum(n for *_, n in writer.documents)
-            name = write_new(folder, f"tokens-{part:06d}", writer.finish())
-            yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "n_tokens": [total]})
+            yield written(writer)
 
     return write
 
 
-def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str | None = None) -> DataFrame:
+def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str | None = None, file_tokens: int = FILE_TOKENS) -> DataFrame:
     """Encode all documents into files; returns ``part, file, n_tokens, start``, one row a file.
 
     ``start`` counts the ids in all files before this one. The files lie in ``folder``, by default
-    a new one in the shared work folder.
+    a new one in the shared work folder, and close once they hold ``file_tokens`` ids.
     """
     spark = documents.sparkSession
     folder = folder or fresh_dir(spark, "llm", "tokens")
@@ -185,7 +195,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str | N
     text = F.col("text").cast("string")
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
     rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    files = stored(rows.mapInArrow(_writer(tokenizer_json, folder), "part bigint, file string, n_tokens bigint"), "files")
+    files = stored(rows.mapInArrow(_writer(tokenizer_json, folder, file_tokens), "part bigint, file string, n_tokens bigint"), "files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
@@ -205,7 +215,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_digests(files: DataFrame) -> DataFrame:
     """Every document in the files: where it starts among all ids, its length and checksum."""
-    spread = files.repartition("file")
+    # The list of files is short but reading them isn't, so each gets a task.
+    spread = files.repartition(max(1, files.count()), "part")
     return spread.mapInArrow(_digests, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
