@@ -16,6 +16,7 @@ they have taken, so their time stays in proportion to the text, whatever it hold
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,28 +37,57 @@ PATTERNS = {
 BASE_KINDS = ("email", "ip", "card", "phone")
 # A cheap test that every text with a match passes.
 HINTS = {"email": "@", "phone": "+"}
+SPANS = "array<struct<start:int,end:int,match:string>>"
+BLOCK_MATCHES = 128
 CONTEXT_LETTERS = 40
 BASE_SCORE, MIN_SCORE = 0.4, 0.6
 SUPPORTING = r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|contact|whatsapp|sms)\b"
 OPPOSING = r"(?i)\b(?:order|invoice|item|sku|serial|part|model|isbn|version)\b"
 
 
-def proposals(text: Column, kind: str) -> Column:
-    """Every match of a kind's pattern with its place and the text around it."""
-    pattern = F.lit(PATTERNS[kind])
-    found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, PATTERNS[kind], -1)
-    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, b: F.struct(m.alias("match"), b.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("spans"))
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _length(piece: Column) -> Column:
+    return F.length(piece["gap"]) + F.length(piece["match"])
+
+
+def _spans(pieces: Column, offset: Column) -> Column:
+    """The places of matches that follow each other from ``offset`` on."""
+    start = F.struct(offset.alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def placed(state: Column, x: Column) -> Column:
-        first = state["at"] + F.length(x["gap"])
-        last = first + F.length(x["match"])
-        span = F.struct(first.alias("start"), last.alias("end"), x["match"].alias("match"))
+        last = state["at"] + _length(x)
+        span = F.struct((last - F.length(x["match"])).alias("start"), last.alias("end"), x["match"].alias("match"))
         return F.struct(last.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(pairs, start, placed, lambda state: state["spans"])
+    return F.aggregate(pieces, start, placed, lambda state: state["spans"])
+
+
+def _in_blocks(pieces: Column) -> Column:
+    """The places of all matches. Adding to a list copies it, so each block of matches gets its own."""
+    numbers = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK_MATCHES).cast("int"))
+    blocks = F.transform(numbers, lambda k: F.slice(pieces, k * BLOCK_MATCHES + 1, F.lit(BLOCK_MATCHES)))
+
+    def with_offsets(blocks: Column) -> Column:
+        sums = F.aggregate(
+            blocks, F.array(F.lit(0)), lambda ends, block: F.concat(ends, F.array(F.aggregate(block, F.element_at(ends, -1), lambda at, x: at + _length(x))))
+        )
+        return F.zip_with(blocks, F.slice(sums, 1, F.size(blocks)), _spans)
+
+    return F.flatten(_bound(blocks, with_offsets))
+
+
+def proposals(text: Column, kind: str) -> Column:
+    """Every match of a kind's pattern with its place and the text around it."""
+    pattern = F.lit(PATTERNS[kind])
+    found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, PATTERNS[kind], -1)
+    pieces = _bound(found, lambda found: F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, b: F.struct(m.alias("match"), b.alias("gap"))))
+    spans = _bound(pieces, lambda pieces: F.when(F.size(pieces) > 0, _in_blocks(pieces)).otherwise(F.array().cast(SPANS)))
     hint = F.contains(text, F.lit(HINTS[kind])) if kind in HINTS else F.rlike(text, pattern)
-    return F.when(hint, spans).otherwise(F.array().cast("array<struct<start:int,end:int,match:string>>"))
+    return F.when(hint, spans).otherwise(F.array().cast(SPANS))
 
 
 def digits(match: Column) -> Column:
