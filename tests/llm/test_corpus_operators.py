@@ -6,6 +6,7 @@ All texts, addresses and numbers are made up for these tests.
 import hashlib
 import io
 import os
+import re
 import zlib
 from collections import Counter
 from functools import reduce
@@ -137,6 +138,19 @@ def test_passages_are_found_wherever_their_edits_are():
         assert [m[3] for m in index.matches(np.concatenate([other[200:230], lost, other[300:]]))] == [len(places)]
 
 
+def test_a_phrase_common_to_many_items_is_looked_up_in_parts(monkeypatch):
+    random = np.random.default_rng(9)
+    phrase = random.integers(1, 2**62, 6)
+    items = [(i, np.concatenate([phrase, random.integers(1, 2**62, 12)]).astype(np.uint64)) for i in range(300)]
+    text = np.concatenate([words for _, words in items[:80]])
+    index = decontamination.BenchmarkIndex(items)
+    whole = index.matches(text)
+    assert [match[:4] for match in whole] == [(i, 18 * i, 18 * i + 17, 0) for i in range(80)]
+    for size in (1, 700, 10_000):
+        monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", size)
+        assert index.matches(text) == whole
+
+
 def test_an_item_needs_no_more_runs_than_its_own_length_asks_for():
     # After the most edits, 14 words keep at least six runs and 15 words only four.
     shorter, longer, text = np.random.default_rng(6).integers(1, 2**62, (3, 15)).astype(np.uint64)
@@ -168,6 +182,15 @@ def test_line_dedup_equals_a_join_of_lines(spark, tmp_path):
     assert got == want and got[4][1] == 2 and got[7][1] == 0
 
 
+def test_lines_that_share_a_key_are_told_apart():
+    keys = np.array([7, 5, 7, 9, 7, 5], np.uint64)
+    prints, counts, keepers = np.array([30, 10, 20, 40, 60, 50], np.uint64), np.arange(3, 9), np.arange(100, 106)
+    shard = line_dedup.Shard.load(io.BytesIO(line_dedup.Shard.build(keys, prints, counts, keepers).dump()))
+    found = shard.lookup(keys, prints)
+    assert [x.tolist() for x in found] == [counts.tolist(), keepers.tolist()]
+    assert shard.lookup(np.array([7, 5, 8], np.uint64), np.array([31, 99, 40], np.uint64))[0].tolist() == [0, 0, 0]
+
+
 def test_perfect_hash_gives_each_key_its_own_place():
     keys = np.unique(np.random.default_rng(3).integers(0, 2**63, 20_000).astype(np.uint64))
     assert sorted(line_dedup.PerfectHash.build(keys).places(keys).tolist()) == list(range(len(keys)))
@@ -308,6 +331,49 @@ def test_vectors_with_large_components_take_part(spark, size):
     assert got == want
 
 
+PLAIN_PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def passes(kind, match):
+    digits = [int(c) for c in match if c in "0123456789"]
+    if kind == "ip":
+        return all(int(part) <= 255 for part in match.split("."))
+    if kind == "card":
+        doubled = sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])
+        return 14 <= len(digits) <= 19 and (doubled + sum(digits[-1::-2])) % 10 == 0
+    return kind == "email" or 10 <= len(digits) <= 15
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    # All made up: signs and pieces of addresses and numbers, put together at random.
+    pieces = ["a.b", "@", "x-1", ".", "com", " ", "-", "+1", "+44 20 7946 0958", "+1 (555) 010-0199", "(", ")", "4111 1111 1111 1111", "10.0.0.7", "256", "255.1", "555", "0", "é", "%", "\n", "79927398713000000"]
+    texts = ["".join(np.random.default_rng(i).choice(pieces, 30)) for i in range(600)]
+    # More matches than a block holds, the last block full, short and of one match.
+    texts += [" ".join(f"n{i}@example.com" for i in range(n)) for n in (127, 128, 129, 256, 1000)]
+    found = personal_data.find_personal_data(documents(spark, texts)).select("doc_id", *(f"found_{kind}" for kind in PLAIN_PATTERNS)).collect()
+    some = Counter()
+    for row in found:
+        for kind, pattern in PLAIN_PATTERNS.items():
+            want = [m.span() for m in re.finditer(pattern, texts[row.doc_id]) if passes(kind, m[0])]
+            assert [(s.start, s.end) for s in row[f"found_{kind}"]] == want, (kind, texts[row.doc_id])
+            some[kind] += len(want)
+    assert min(some.values()) > 20
+
+
+def test_large_token_outputs_go_to_several_files(spark):
+    texts = [words(i, 40) for i in range(60)]
+    one, many = (token_files.write_token_files(documents(spark, texts), token_files.tokenizer_file(), file_tokens=size) for size in (1 << 26, 500))
+    assert many.count() > 2 * one.count()
+    digests = token_files.read_digests(many)
+    assert digests.rdd.getNumPartitions() == many.count()
+    assert sorted(map(tuple, digests.collect())) == sorted(map(tuple, token_files.read_digests(one).collect()))
+
+
 def test_pairwise_score_and_held_out_quality(spark):
     random = np.random.default_rng(8)
     machine = quality.FactorisationMachine(0.5, random.random(9), random.random((9, 3)))

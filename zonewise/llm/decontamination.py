@@ -28,8 +28,8 @@ MIN_WORDS = 8
 RUN = 3
 # Share of an item's words that may be changed.
 MAX_EDITS = 0.2
-# Known runs of a text that are looked up together.
-RUNS_AT_ONCE = 20_000
+# Items of known runs that are looked at together, each item once for every run it holds.
+ITEMS_AT_ONCE = 500_000
 # Benchmark items that one pass over the documents looks for.
 ITEMS_PER_PASS = 20_000
 MATCH_FIELDS = "item_id bigint, first_word bigint, last_word bigint, edits bigint, similarity double"
@@ -97,9 +97,12 @@ class BenchmarkIndex:
             if len(words) < size:
                 break
             starts, runs = self.known_runs(words, size)
-            for k in range(0, len(starts), RUNS_AT_ONCE):
+            # A run may be common to very many items, so parts are cut by the items they hold.
+            holders = np.cumsum(self.first[runs + 1] - self.first[runs])
+            for k in np.unique(np.searchsorted(holders, np.arange(0, holders[-1] if len(holders) else 0, ITEMS_AT_ONCE), side="right")).tolist():
+                stop = int(np.searchsorted(holders, (holders[k] // ITEMS_AT_ONCE + 1) * ITEMS_AT_ONCE, side="right"))
                 # Each part goes on for as many runs as a passage can have.
-                part = slice(k, k + RUNS_AT_ONCE + int(self.reach.max()))
+                part = slice(k, stop + int(self.reach.max()))
                 for i, begin, end in self._dense(starts[part], runs[part], size):
                     if found[i] and begin <= found[i][-1][1]:
                         found[i][-1][1] = max(end, found[i][-1][1])
