@@ -11,9 +11,11 @@ from tests.compare import diff, duckdb_rows
 from tests.fixtures import trips_df, zones_df
 from zonewise.operators.cleaning import TRIP_ISSUES_SQL, check_trips
 from zonewise.operators.enrich import check_zones
+from zonewise.operators.fares import fit_fares, score_fares
 from zonewise.operators.fleet import fleet_in_use
 from zonewise.operators.importance import zone_importance
 from zonewise.plans import planning, publish
+from zonewise.sources.tables import read_trips, table_path
 
 DAY = dt.datetime(2025, 1, 1)
 
@@ -77,6 +79,16 @@ def test_expected_fares_halve_the_error_of_a_flat_fare(spark, sf001):
     assert found["excess"].abs().median() <= 0.5 * (found["total_amount"] - flat).abs().median()
 
 
+def test_long_trips_are_priced_by_their_length(spark, sf0001):
+    trips = read_trips(spark, table_path(sf0001, "taxi_trips"))
+    model = fit_fares(trips.where("month < 4"))
+    # Made-up trips of one kind: 60 and 100 miles in two hours, 100 and 5000 miles in ten minutes.
+    rows = [(i, miles, DAY, DAY + dt.timedelta(minutes=minutes), 1, 1, 0.0) for i, (miles, minutes) in enumerate([(60.0, 120), (100.0, 120), (100.0, 10), (5000.0, 10)])]
+    columns = "record_id bigint, trip_distance double, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, payment_type int, ratecode_id int, total_amount double"
+    cost = {row.record_id: row.expected_total for row in score_fares(spark.createDataFrame(rows, columns), model).collect()}
+    assert cost[1] > cost[0] + 40 and cost[2] == cost[3] < cost[0]
+
+
 def test_forecast_beats_last_week(spark, sf001):
     found = planning.pickup_forecast(spark, sf001).toPandas()
     last_week = duckdb_rows(

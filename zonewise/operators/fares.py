@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from zonewise.functions.time_parts import elapsed_seconds
 
-# Distances and durations beyond these count as these; the records hold impossible ones.
+# The model is learnt from trips up to these; the records hold impossible ones.
 MAX_MILES, MAX_MINUTES = 60, 180
+# Longer trips count as far as distance and duration bear each other out.
+MILES_A_MINUTE, MINUTES_A_MILE = 1.5, 6
 RATE_CODES = (2, 3, 4, 5, 6)
 
-MILES = f"least(greatest(coalesce(trip_distance, 0), 0), {MAX_MILES})"
-MINUTES = f"least(greatest(coalesce(minutes, 0), 0), {MAX_MINUTES})"
+MILES = f"least(greatest(coalesce(trip_distance, 0), 0), greatest({MAX_MILES}, coalesce(minutes, 0) * {MILES_A_MINUTE}))"
+MINUTES = f"least(greatest(coalesce(minutes, 0), 0), greatest({MAX_MINUTES}, coalesce(trip_distance, 0) * {MINUTES_A_MILE}))"
 # Passengers who pay by card add a tip, which grows with the fare.
 CARD = "double(coalesce(payment_type = 1, false))"
 UNKNOWN_PAYMENT = "double(payment_type IS NULL)"
@@ -46,7 +48,7 @@ def _with_minutes(trips: DataFrame) -> DataFrame:
 
 
 def fit_fares(trips: DataFrame) -> PipelineModel:
-    """Learn ``expected_total`` from trips with a total amount."""
+    """Learn ``expected_total`` from trips of ordinary length with a total amount."""
     features = ", ".join(f"{expression} AS {name}" for name, expression in FEATURES.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
@@ -56,7 +58,8 @@ def fit_fares(trips: DataFrame) -> PipelineModel:
         ),
     ]
     known = trips.where(F.col("total_amount").isNotNull() & ~F.isnan("total_amount"))
-    return Pipeline(stages=stages).fit(_with_minutes(known))
+    ordinary = _with_minutes(known).where(f"coalesce(trip_distance, 0) <= {MAX_MILES} AND coalesce(minutes, 0) <= {MAX_MINUTES}")
+    return Pipeline(stages=stages).fit(ordinary)
 
 
 def score_fares(trips: DataFrame, model: PipelineModel) -> DataFrame:
