@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm.texts import read_table
+from zonewise.llm.texts import read_table, stored
 
 # One piece of markup; what lies between pieces is text.
 MARKUP = re.compile(
@@ -362,7 +362,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every page."""
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     rows = rows.withColumn("host", host_of(F.col("url")))
-    found = rows.join(infer_wrappers(rows), "host")
+    # Once stored, the wrappers have a known size. While it allows sending them to all tasks, the
+    # pages stay where they are, and a host with very many of them is no different.
+    found = rows.join(stored(infer_wrappers(rows), "wrappers"), "host")
     return found.select("page_id", "url", "html", "dense").mapInArrow(_extractor, "page_id bigint, url string, text string")
 
 
