@@ -14,6 +14,7 @@ from itertools import combinations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -191,6 +192,21 @@ def test_lines_that_share_a_key_are_told_apart():
     assert shard.lookup(np.array([7, 5, 8], np.uint64), np.array([31, 99, 40], np.uint64))[0].tolist() == [0, 0, 0]
 
 
+def test_each_index_shard_is_loaded_once_for_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 10)
+    lines = [f"{words(i, 3)} line number {i}" for i in range(200)]
+    texts = ["\n".join(lines[i % 20 :: 20] + ["a line of its own"]) for i in range(80)]
+    files = line_dedup.repeated_lines(documents(spark, texts), 8, 3)
+    loads, load = [], line_dedup.Shard.load
+    monkeypatch.setattr(line_dedup.Shard, "load", lambda file: loads.append(1) or load(file))
+    whole = pa.RecordBatch.from_pydict({"doc_id": list(range(80)), "text": texts})
+    cleaned = list(line_dedup._cleaner(files, 8, 3)(whole.slice(i, 10) for i in range(0, 80, 10)))
+    assert len(cleaned) == 8 and len(loads) == len(files) - 1 > line_dedup.LOADED_SHARDS
+    # The line that all documents share stays in the last one, the others in the last of their four.
+    dropped = [n for batch in cleaned for n in batch.column("n_dropped").to_pylist()]
+    assert dropped == [11] * 60 + [1] * 19 + [0]
+
+
 def test_perfect_hash_gives_each_key_its_own_place():
     keys = np.unique(np.random.default_rng(3).integers(0, 2**63, 20_000).astype(np.uint64))
     assert sorted(line_dedup.PerfectHash.build(keys).places(keys).tolist()) == list(range(len(keys)))

@@ -4,7 +4,8 @@ The keys of all lines are counted once. Those found in enough documents go into
 a minimal perfect hash gives each key of a shard its own place in dense arrays of fingerprints,
 document counts and keepers, at a few bits a key for the hash itself. The documents then probe the
 arrays where they are; no line is joined or shuffled a second time. Shards are files in the shared
-work folder, which a task loads as it needs them, a bounded number at a time.
+work folder. A task looks up the lines of many documents together, shard by shard, so it loads each
+shard once for all of them and holds a bounded number at a time.
 
 A line's key is the line without white space at its ends, with A-Z in lower case. Keys shorter
 than ``min_length`` always stay. The document with the largest doc_id keeps its lines; NULL is
@@ -34,6 +35,8 @@ SPACES = " \t\n\x0b\x0c\r"
 # Keys in a shard on average, and shards that a task keeps loaded: 64 MB or so together.
 SHARD_KEYS = 500_000
 LOADED_SHARDS = 6
+# Bytes of documents whose lines are looked up together, so that each shard is loaded once for them.
+HELD_TEXT = 128 * 2**20
 NO_DOCUMENT = -(2**63)
 
 
@@ -201,43 +204,80 @@ def repeated_lines(documents: DataFrame, min_length: int, min_documents: int) ->
     return {r["shard"]: r["file"] for r in stored(built, "shards").collect()} | {-1: str(shards)}
 
 
-def _cleaner(files: dict[int, str], min_length: int, min_documents: int):
-    shards = int(files[-1])
+class ShardCache:
+    """The shards of an index as a task needs them, a few loaded at a time."""
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded: OrderedDict[int, Shard] = OrderedDict()
+    def __init__(self, files: dict[int, str]):
+        self.files, self.loaded = files, OrderedDict()
 
-        def shard(number: int) -> Shard:
-            if number not in loaded:
-                while len(loaded) >= LOADED_SHARDS:
-                    loaded.popitem(last=False)
-                with open_file(files[number]) as file:
-                    loaded[number] = Shard.load(file)
-            loaded.move_to_end(number)
-            return loaded[number]
+    def __getitem__(self, number: int) -> Shard:
+        if number not in self.loaded:
+            while len(self.loaded) >= LOADED_SHARDS:
+                self.loaded.popitem(last=False)
+            with open_file(self.files[number]) as file:
+                self.loaded[number] = Shard.load(file)
+        self.loaded.move_to_end(number)
+        return self.loaded[number]
 
-        for batch in batches:
-            doc_ids = batch.column("doc_id").to_pylist()
-            texts = [(text or "").split("\n") for text in batch.column("text").to_pylist()]
-            hashed = [key_hashes(lines, min_length) for lines in texts]
-            owners = np.repeat(np.arange(len(texts)), [len(rows) for rows, *_ in hashed])
-            rows, keys, prints = (np.array([x for h in hashed for x in h[i]], np.uint64) for i in range(3))
-            own_ids = np.array([NO_DOCUMENT if d is None else d for d in doc_ids], np.int64)[owners]
-            drop = np.zeros(len(keys), bool)
-            numbers = _shard_of(keys, shards)
-            for number in np.unique(numbers).tolist():
-                if number in files:
-                    at = np.flatnonzero(numbers == number)
-                    counts, keepers = shard(number).lookup(keys[at], prints[at])
-                    drop[at] = (counts >= min_documents) & (keepers != own_ids[at])
-            dropped = [set() for _ in texts]
-            for owner, row in zip(owners[drop].tolist(), rows[drop].tolist(), strict=True):
-                dropped[owner].add(row)
-            kept = ["\n".join(line for i, line in enumerate(lines) if i not in gone) if gone else "\n".join(lines) for lines, gone in zip(texts, dropped, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(x) for x in texts], pa.int64()), pa.array([len(x) for x in dropped], pa.int64()), pa.array(kept, pa.string())],
-                ["doc_id", "n_lines", "n_dropped", "text"],
-            )
+
+def held_together(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches in lists of ``size`` bytes or a little more."""
+    held: list[pa.RecordBatch] = []
+    left = size
+    for batch in batches:
+        held.append(batch)
+        left -= batch.nbytes
+        if left <= 0:
+            yield held
+            held, left = [], size
+    if held:
+        yield held
+
+
+def _lines(batch: pa.RecordBatch) -> Iterator[list[str]]:
+    return ((text or "").split("\n") for text in batch.column("text").to_pylist())
+
+
+def _batch_keys(batch: pa.RecordBatch, min_length: int) -> tuple[np.ndarray, ...]:
+    """For each long enough line of a batch: its document, its place there, two hashes, the doc_id."""
+    hashed = [key_hashes(lines, min_length) for lines in _lines(batch)]
+    owners = np.repeat(np.arange(len(hashed)), [len(rows) for rows, *_ in hashed])
+    rows, keys, prints = (np.array([x for h in hashed for x in h[i]], np.uint64) for i in range(3))
+    doc_ids = np.array([NO_DOCUMENT if d is None else d for d in batch.column("doc_id").to_pylist()], np.int64)
+    return owners, rows, keys, prints, doc_ids[owners]
+
+
+def repeats(shards: ShardCache, n_shards: int, keys: np.ndarray, prints: np.ndarray, doc_ids: np.ndarray, min_documents: int) -> np.ndarray:
+    """Which of the lines go, asking each shard once for all of its keys."""
+    drop = np.zeros(len(keys), bool)
+    numbers = _shard_of(keys, n_shards)
+    order = np.argsort(numbers, kind="stable")
+    for at in np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1):
+        if len(at) and int(numbers[at[0]]) in shards.files:
+            counts, keepers = shards[int(numbers[at[0]])].lookup(keys[at], prints[at])
+            drop[at] = (counts >= min_documents) & (keepers != doc_ids[at])
+    return drop
+
+
+def _cleaner(files: dict[int, str], min_length: int, min_documents: int):
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = ShardCache(files)
+        for held in held_together(batches, HELD_TEXT):
+            found = [_batch_keys(batch, min_length) for batch in held]
+            drop = repeats(shards, int(files[-1]), *(np.concatenate([f[i] for f in found]) for i in (2, 3, 4)), min_documents)
+            ends = np.cumsum([len(owners) for owners, *_ in found])
+            for batch, (owners, rows, *_), gone in zip(held, found, np.split(drop, ends[:-1]), strict=True):
+                dropped = [set() for _ in range(batch.num_rows)]
+                for owner, row in zip(owners[gone].tolist(), rows[gone].tolist(), strict=True):
+                    dropped[owner].add(row)
+                sizes, kept = [], []
+                for lines, out in zip(_lines(batch), dropped, strict=True):
+                    sizes.append(len(lines))
+                    kept.append("\n".join(line for i, line in enumerate(lines) if i not in out))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array([len(x) for x in dropped], pa.int64()), pa.array(kept, pa.string())],
+                    ["doc_id", "n_lines", "n_dropped", "text"],
+                )
 
     return clean
 
