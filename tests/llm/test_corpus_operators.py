@@ -308,7 +308,17 @@ def test_article_parts_named_after_their_subject_stay():
         "<body><div id='search-box'>find</div><article><h2 id='search-algorithms'>Search</h2><section id='related-work'><p>Earlier work.</p></section>"
         "<p>Thus <math><mi>a</mi><mo>=</mo><mn>2</mn></math>.</p><div class='share'>send</div><section id='comments'>first!</section></article></body>"
     )
-    assert html_wrappers.extract(page, []) == "Search Earlier work. Thus a=2."
+    assert html_wrappers.PageReader(html_wrappers.page_wrapper(page)).read(page) == "Search Earlier work. Thus a=2."
+
+
+def test_the_wrapper_tells_a_template_from_the_text_in_its_slots(spark):
+    """No part of these pages is marked or holds most of the text."""
+    page = "<body><table><tr><td>{0} first</td></tr></table><ul><li>{0} second</li></ul><p>Made with care</p><dl><dd>{0} third</dd></dl></body>"
+    own = ["Apples and pears", "Rivers and lakes", "Trains and ships"]
+    pages = [(i, "http://a.example/", page.format(x)) for i, x in enumerate(own)] + [(9, "http://alone.example/", page.format("One"))]
+    found = html_wrappers.extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
+    want = {i: f"{x} first {x} second {x} third" for i, x in enumerate(own)} | {9: "One first One second Made with care One third"}
+    assert {r.page_id: r.text for r in found.collect()} == want
 
 
 def test_wrappers_stay_small_however_parts_are_named():

@@ -4,16 +4,18 @@ A wrapper is a regular expression without alternatives over the tags and texts o
 sequences in which parts may be optional or repeat, with slots where the text goes. The first page
 is the first wrapper. Every other page is aligned with it, level by level: siblings that follow
 each other with the same tag fold into one repeated group, parts that only one side has become
-optional, and texts become slots. Merging is the same in any order, so tasks fold their own pages
-first and only wrappers travel.
-
-The main text lies in a page's article and in none of the parts that serve the page around it, told
-by their tags and by the words in their class, id or role; inside an article only a whole name
-counts, as headings and sections are named after what they say. Each page is judged by the marks that it
-has itself, as a host may use several templates. Where a page doesn't mark its article, the wrapper
-tells which part has the most text outside links on the host's pages; it takes the article's place
-if it holds at least half of the page's text, or else the next such part. If none does, all text
-outside the serving parts counts.
+optional, and texts that differ become slots to fill, while a text that stays the same belongs to the
+template. Merging is the same in any order, so tasks fold their own pages first and only wrappers
+travel.
+
+The finished wrapper tells for each of its slots whether main text goes there, and a page is read by
+finding its texts' slots. Main text lies in the article and in none of the parts that serve the page
+around it, told by their tags and by the words in their class, id or role; inside an article only a
+whole name counts, as headings and sections are named after what they say. Pages of one host may
+mark their articles in several ways: a page takes the clearest mark under which it has text. Where
+there is none, the part with the most text outside links on the host's pages takes the article's
+place, if it holds at least half of the page's text, or else the next such part. If only the page as
+a whole does, all text outside the serving parts counts, without the template's own unless that is most of it.
 
 Texts come out in page order: character references decoded, white space within a block folded to
 one space, blocks joined by one space. A NULL or empty page has an empty text. Pages without a host
@@ -30,6 +32,7 @@ from functools import lru_cache, reduce
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +64,7 @@ SERVICE_WORDS = frozenset(
     "consent disqus footer form header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted "
     "promotion related replies reply search share sharing sidebar skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+WHOLE_SERVICE_NAMES = frozenset(f"={word}" for word in SERVICE_WORDS)
 ARTICLE_TAGS, ARTICLE_WORDS = ("article", "main"), frozenset(["articlebody", "article", "main"])
 KNOWN_TAGS = EMPTY_TAGS | INLINE_TAGS | CLOSES.keys() | HOLDERS | SERVICE_TAGS
 SLOT = "#text"
@@ -70,21 +74,25 @@ MERGE_GROUPS = 64
 
 @dataclass
 class Part:
-    """A tag in a wrapper, with its parts in order and the text seen in it."""
+    """A tag in a wrapper, with its parts in order and the text seen in it.
+
+    ``constant`` is a hash of a slot's text while all pages agree on it, and 0 once they differ.
+    """
 
     label: str
     optional: bool = False
     repeated: bool = False
     text: int = 0
     linked: int = 0
+    constant: int = 0
     parts: list[Part] = field(default_factory=list)
 
     def dump(self) -> list:
-        return [self.label, int(self.optional), int(self.repeated), self.text, self.linked, [p.dump() for p in self.parts]]
+        return [self.label, int(self.optional), int(self.repeated), self.text, self.linked, self.constant, [p.dump() for p in self.parts]]
 
     @classmethod
     def load(cls, x: list) -> Part:
-        return cls(x[0], bool(x[1]), bool(x[2]), x[3], x[4], [cls.load(p) for p in x[5]])
+        return cls(x[0], bool(x[1]), bool(x[2]), *x[3:6], [cls.load(p) for p in x[6]])
 
 
 def label_of(tag: str, attributes: str) -> str:
@@ -103,7 +111,7 @@ def label_of(tag: str, attributes: str) -> str:
 def kind_of(label: str) -> str:
     """What a label says about a part's role; there are few kinds, however pages name their parts."""
     tag, *words = label.split(".")
-    marks = [mark for mark, known in (("article", ARTICLE_WORDS), ("menu", SERVICE_WORDS)) if not known.isdisjoint(words)]
+    marks = [mark for mark, known in (("article", ARTICLE_WORDS), ("menu", SERVICE_WORDS), ("=menu", WHOLE_SERVICE_NAMES)) if not known.isdisjoint(words)]
     return ".".join([tag if tag in KNOWN_TAGS else "other", *marks])
 
 
@@ -144,21 +152,24 @@ def page_texts(html: str | None) -> Iterator[tuple[tuple[str, ...], str, bool]]:
 
 def page_wrapper(html: str | None) -> Part:
     """A single page as a wrapper."""
-    root, way = Part(""), []
-    for labels, text, _ in page_texts(html):
-        size = len(text.strip())
-        if not size:
+    root = Part("")
+    # The open parts with their full names, which tell siblings of one kind apart.
+    way: list[tuple[str, Part]] = []
+    for path, text, _ in page_texts(html):
+        text = text.strip()
+        if not text:
             continue
-        path = tuple(map(kind_of, labels))
         same = 0
-        while same < min(len(way), len(path)) and way[same].label == path[same]:
+        while same < min(len(way), len(path)) and way[same][0] == path[same]:
             same += 1
         del way[same:]
         for label in path[same:]:
-            way.append(Part(label))
-            (way[-2] if len(way) > 1 else root).parts.append(way[-1])
-        holder = way[-1] if way else root
-        holder.parts.append(Part(SLOT, text=size, linked=size * any(x.partition(".")[0] == "a" for x in path)))
+            part = Part(kind_of(label))
+            (way[-1][1] if way else root).parts.append(part)
+            way.append((label, part))
+        linked = len(text) * any(part.label.partition(".")[0] == "a" for _, part in way)
+        constant = xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
+        (way[-1][1] if way else root).parts.append(Part(SLOT, text=len(text), linked=linked, constant=constant))
     return folded(root)
 
 
@@ -180,7 +191,7 @@ def folded(part: Part) -> Part:
 
 def merged(a: Part, b: Part) -> Part:
     """The wrapper that fits all that either fits."""
-    out = Part(a.label, a.optional or b.optional, a.repeated or b.repeated, a.text + b.text, a.linked + b.linked)
+    out = Part(a.label, a.optional or b.optional, a.repeated or b.repeated, a.text + b.text, a.linked + b.linked, a.constant * (a.constant == b.constant))
     left, right = a.parts, b.parts
     i = j = 0
     while i < len(left) or j < len(right):
@@ -222,7 +233,7 @@ def is_service(label: str) -> bool:
 def is_service_inside(label: str) -> bool:
     """Whether a part of an article serves the page: there, ids and classes may hold any word of the text."""
     tag, *words = label.split(".")
-    return tag in SERVICE_TAGS or tag not in HEADINGS and any(w[0] == "=" and w[1:] in SERVICE_WORDS for w in words)
+    return tag in SERVICE_TAGS or tag not in HEADINGS and not WHOLE_SERVICE_NAMES.isdisjoint(words)
 
 
 @lru_cache(100_000)
@@ -263,44 +274,72 @@ def dense_parts(wrapper: Part) -> list[list[str]]:
     return [path for _, path in sorted(found)]
 
 
-def main_paths(texts: list[tuple[tuple[str, ...], str, bool]], dense: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
-    """Where a page's main text lies, given its texts and its host's dense parts."""
-    sizes = dict.fromkeys((path for path, *_ in texts), 0)
-    for path, text, _ in texts:
-        sizes[path] += len(text.strip())
-    sizes = {path: size for path, size in sizes.items() if not serves(path)}
-    for mark in (*ARTICLE_TAGS, "named"):
-        marked = {path for path in sizes if mark in map(article_mark, path)}
-        if any(sizes[path] for path in marked):
-            return marked
-    plain = {path: tuple(map(kind_of, path)) for path, size in sizes.items() if size}
-    plain = {path: kinds for path, kinds in plain.items() if "a" not in kinds}
-    total = sum(sizes[path] for path in plain)
-    for part in dense if total else ():
-        # Parts of one kind on a page are told apart by their full names.
-        named: dict[tuple[str, ...], int] = {}
-        for path, kinds in plain.items():
-            if kinds[: len(part)] == part:
-                named[path[: len(part)]] = named.get(path[: len(part)], 0) + sizes[path]
-        if named and 2 * max(named.values()) >= total:
-            best = max(named, key=named.__getitem__)
-            return {path for path in sizes if path[: len(best)] == best}
-    return set(sizes)
-
-
-def extract(html: str | None, dense: list[tuple[str, ...]]) -> str:
-    """A page's main text, block by block."""
-    texts = list(page_texts(html))
-    main = main_paths(texts, dense)
-    blocks, started = [[]], False
-    for path, text, new_block in texts:
-        started |= new_block
-        if path in main:
-            if started:
-                blocks.append([])
-            started = False
-            blocks[-1].append(text)
-    return " ".join(filter(None, (SPACES.sub(" ", unescape("".join(block))).strip() for block in blocks)))
+class PageReader:
+    """A host's wrapper, made ready to read the host's pages."""
+
+    def __init__(self, wrapper: Part):
+        # For each slot outside the serving parts, by its path: the marks of an article around it.
+        self.slots: dict[tuple[str, ...], set[str]] = {}
+        self.template: set[tuple[str, ...]] = set()
+        self.repeated: set[tuple[str, ...]] = set()
+        self._add(wrapper, (), True)
+        self.dense = list(map(tuple, dense_parts(wrapper)))
+
+    def _add(self, part: Part, path: tuple[str, ...], on_all_pages: bool) -> None:
+        for below in part.parts:
+            always = on_all_pages and not below.optional
+            if below.label != SLOT:
+                if below.repeated:
+                    self.repeated.add((*path, below.label))
+                self._add(below, (*path, below.label), always)
+            elif not serves(path):
+                self.slots[path] = set(filter(None, map(article_mark, path)))
+                # What only some pages have may be constant because a single page has it.
+                if below.constant and always:
+                    self.template.add(path)
+
+    def main_paths(self, texts: list[tuple[tuple[str, ...], str, bool]]) -> set[tuple[str, ...]]:
+        """The paths of a page, by full names, whose slots hold its main text."""
+        sizes = dict.fromkeys((path for path, *_ in texts), 0)
+        for path, text, _ in texts:
+            sizes[path] += len(text.strip())
+        slot_of = {path: tuple(map(kind_of, path)) for path, size in sizes.items() if size}
+        slot_of = {path: slot for path, slot in slot_of.items() if slot in self.slots}
+        for mark in (*ARTICLE_TAGS, "named"):
+            if marked := {path for path, slot in slot_of.items() if mark in self.slots[slot]}:
+                return marked
+        plain = {path: slot for path, slot in slot_of.items() if "a" not in slot}
+        total = sum(sizes[path] for path in plain)
+        for part in self.dense if total else ():
+            # Where a page may repeat the part, each one counts for itself, told by its full names.
+            several = any(part[:n] in self.repeated for n in range(1, len(part) + 1))
+            named: dict[tuple[str, ...], int] = {}
+            for path, slot in plain.items():
+                if slot[: len(part)] == part:
+                    name = path[: len(part)] if several else part
+                    named[name] = named.get(name, 0) + sizes[path]
+            if named and 2 * max(named.values()) >= total:
+                if not part or part[-1].partition(".")[0] in ("html", "body"):
+                    break
+                best = max(named, key=named.__getitem__)
+                return {path for path, slot in slot_of.items() if (path if several else slot)[: len(best)] == best}
+        filled = {path for path, slot in slot_of.items() if slot not in self.template}
+        return filled if 2 * sum(map(sizes.__getitem__, filled)) >= sum(map(sizes.__getitem__, slot_of)) else set(slot_of)
+
+    def read(self, html: str | None) -> str:
+        """A page's main text, block by block."""
+        texts = list(page_texts(html))
+        main = self.main_paths(texts)
+        blocks, started = [[]], False
+        for path, text, new_block in texts:
+            started |= new_block
+            # White space between two words of a block may lie in a path without any other text.
+            if path in main or not text.strip():
+                if started:
+                    blocks.append([])
+                started = False
+                blocks[-1].append(text)
+        return " ".join(filter(None, (SPACES.sub(" ", unescape("".join(block))).strip() for block in blocks)))
 
 
 def _local_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,16 +359,9 @@ def _wrapper_rows(wrappers: dict[str, Part]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array(dumped, pa.string())], ["host", "wrapper"])
 
 
-def _merged_wrapper(table: pa.Table) -> Part:
-    return reduce(merged, (Part.load(json.loads(dumped.as_py())) for dumped in table.column("wrapper")))
-
-
 def _merged_rows(table: pa.Table) -> pa.Table:
-    return pa.Table.from_batches([_wrapper_rows({table.column("host")[0].as_py(): _merged_wrapper(table)})])
-
-
-def _dense_rows(table: pa.Table) -> pa.Table:
-    return pa.table({"host": table.column("host")[:1], "dense": [json.dumps(dense_parts(_merged_wrapper(table)))]})
+    wrapper = reduce(merged, (Part.load(json.loads(dumped.as_py())) for dumped in table.column("wrapper")))
+    return pa.Table.from_batches([_wrapper_rows({table.column("host")[0].as_py(): wrapper})])
 
 
 def host_of(url):
@@ -338,23 +370,23 @@ def host_of(url):
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, dense``: the parts with the most text on each host's pages. pages: host, html."""
+    """``host, wrapper``: one wrapper for all pages of each host. pages: host, html."""
     local = pages.select("host", "html").mapInArrow(_local_wrappers, "host string, wrapper string")
     group = F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_GROUPS))
     partly = local.groupBy("host", group.alias("group")).applyInArrow(_merged_rows, "host string, wrapper string")
-    return partly.groupBy("host").applyInArrow(_dense_rows, "host string, dense string")
+    return partly.groupBy("host").applyInArrow(_merged_rows, "host string, wrapper string")
 
 
 def _extractor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str, list[tuple[str, ...]]] = {}
+    readers: dict[str, PageReader] = {}
     for batch in batches:
         texts = []
-        for dense, html in zip(batch.column("dense").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            if dense not in known:
-                if len(known) > 5000:
-                    known.clear()
-                known[dense] = list(map(tuple, json.loads(dense)))
-            texts.append(extract(html, known[dense]))
+        for wrapper, html in zip(batch.column("wrapper").to_pylist(), batch.column("html").to_pylist(), strict=True):
+            if wrapper not in readers:
+                if len(readers) > 5000:
+                    readers.clear()
+                readers[wrapper] = PageReader(Part.load(json.loads(wrapper)))
+            texts.append(readers[wrapper].read(html))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -365,7 +397,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     # Once stored, the wrappers have a known size. While it allows sending them to all tasks, the
     # pages stay where they are, and a host with very many of them is no different.
     found = rows.join(stored(infer_wrappers(rows), "wrappers"), "host")
-    return found.select("page_id", "url", "html", "dense").mapInArrow(_extractor, "page_id bigint, url string, text string")
+    return found.select("page_id", "url", "html", "wrapper").mapInArrow(_extractor, "page_id bigint, url string, text string")
 
 
 def page_texts_report(spark: SparkSession, data_dir: str) -> DataFrame:
