@@ -139,6 +139,27 @@ def test_passages_are_found_wherever_their_edits_are():
         assert [m[3] for m in index.matches(np.concatenate([other[200:230], lost, other[300:]]))] == [len(places)]
 
 
+def test_walks_find_what_an_exact_search_of_all_items_finds():
+    random = np.random.default_rng(21)
+    items = [(n, random.integers(1, 2**62, n).astype(np.uint64)) for n in (1, 2, 3, 7, 8, 13, 35, 60, 90, 150)]
+    index = decontamination.BenchmarkIndex(items)
+    found = wanted = 0
+    for _ in range(40):
+        text = [random.integers(1, 2**62, 20)]
+        for n, item in items:
+            # Change, drop or add about a fifth of the words.
+            kinds = random.choice(4, n, p=[0.82, 0.08, 0.05, 0.05]) if n >= decontamination.MIN_WORDS else np.zeros(n)
+            for word, kind in zip(item, kinds, strict=True):
+                text.append([[word], [random.integers(1, 2**62)], [], [word, random.integers(1, 2**62)]][int(kind)])
+        text = np.concatenate([np.array(x, np.uint64) for x in text])
+        edits = {n: decontamination.closest_part(item.tolist(), text.tolist())[0] for n, item in items}
+        want = {(n, k) for n, k in edits.items() if k <= decontamination.allowed_edits(n)}
+        got = {(m[0], m[3]) for m in index.matches(text)}
+        assert got <= want
+        found, wanted = found + len(got), wanted + len(want)
+    assert wanted > 250 and found >= 0.99 * wanted
+
+
 def test_a_phrase_common_to_many_items_is_looked_up_in_parts(monkeypatch):
     random = np.random.default_rng(9)
     phrase = random.integers(1, 2**62, 6)
