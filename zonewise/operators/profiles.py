@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonewise.functions.parts import ROWS_PER_PART, parts_for
 from zonewise.operators.demand import with_daypart
 from zonewise.operators.enrich import ZoneLookup, label
 
@@ -35,30 +36,39 @@ def frequent_trip_profiles(trips: DataFrame, lookup: ZoneLookup, min_share: floa
     return cube.withColumn("everything", everything).where(F.col("trips") >= min_share * F.col("everything")).select("traits", *TRAITS, "trips")
 
 
-def open_trip_counts(trips: DataFrame, lookup: ZoneLookup, min_group: int = MIN_GROUP) -> DataFrame:
+def open_trip_counts(trips: DataFrame, lookup: ZoneLookup, min_group: int = MIN_GROUP, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """``level, month, src, dst, day, hour, trips``: trip counts in which no small group shows.
 
     At each of the ``LEVELS``, groups of at least ``min_group`` trips are published and only the
     other trips go on to the next. What is left after the last is withheld.
     """
-    ends = label(trips.dropDuplicates(["record_id"]), lookup, "pu_location_id", "pu", ("zone", "borough"))
-    ends = label(ends, lookup, "do_location_id", "do", ("zone", "borough"))
+    parts = parts_for(trips, rows_per_part)
+    ends = trips.repartition(parts, "record_id").dropDuplicates(["record_id"])
+    for column, end in (("pu_location_id", "pu"), ("do_location_id", "do")):
+        ends = label(ends, lookup, column, end, ("zone", "borough"))
     time = F.col("tpep_pickup_datetime")
-    cells = ends.groupBy(
-        "month", F.col("pu_zone").alias("src"), F.col("do_zone").alias("dst"), F.to_date(time).alias("day"), F.hour(time).alias("hour"),
-        F.col("pu_borough").alias("src_borough"), F.col("do_borough").alias("dst_borough"),
-    ).agg(F.count(F.lit(1)).alias("n")).withColumn("level", F.lit(None).cast("int"))
-    for number, columns in enumerate(LEVELS, 1):
-        open_ = F.sum(F.when(F.col("level").isNull(), F.col("n"))).over(Window.partitionBy(*columns))
-        cells = cells.withColumn("level", F.coalesce("level", F.when(open_ >= min_group, F.lit(number))))
-
-    def shown(column: str):
-        last = F.when(F.col("level") == len(LEVELS), F.col(f"{column}_borough")) if column in ("src", "dst") else F.lit(None)
-        levels = [number for number, columns in enumerate(LEVELS, 1) if column in columns]
-        return F.when(F.col("level").isin(levels), F.col(column)).otherwise(last).alias(column)
-
-    published = cells.where("level IS NOT NULL")
-    return published.groupBy("level", "month", *map(shown, ("src", "dst", "day", "hour"))).agg(F.sum("n").alias("trips"))
+    open_ = F.col("level").isNull()
+    group, boroughs = ("level", *LEVELS[0]), ("src_borough", "dst_borough")
+    cells = ends.select(
+        F.lit(None).cast("int").alias("level"), "month", F.col("pu_zone").alias("src"), F.col("do_zone").alias("dst"),
+        F.to_date(time).alias("day"), F.hour(time).alias("hour"),
+        F.col("pu_borough").alias("src_borough"), F.col("do_borough").alias("dst_borough"), F.lit(1).alias("n"),
+    )
+    # Trips still open lose the columns that a level lacks and are added up again, so that a group is
+    # a few rows, one for each pair of boroughs its zone names occur in, however many trips it has.
+    for number, columns in enumerate(LEVELS[:-1], 1):
+        lacking = [column for column in ("day", "hour") if column not in columns]
+        cells = cells.withColumns({column: F.when(~open_, F.col(column)) for column in lacking})
+        if number != 2:  # The days of a route are still together from the level before.
+            cells = cells.repartition(parts, *[column for column in columns if column != "hour"])
+        cells = cells.groupBy(*group, *boroughs).agg(F.sum("n").alias("n"))
+        size = F.sum("n").over(Window.partitionBy(*group))
+        cells = cells.withColumn("level", F.coalesce("level", F.when(size >= min_group, F.lit(number))))
+    last = {"src": "src_borough", "dst": "dst_borough", "day": None, "hour": None}
+    shown = {column: F.when(~open_, F.col(column)).otherwise(F.col(other) if other else F.lit(None)) for column, other in last.items()}
+    counted = cells.withColumns(shown).groupBy(*group).agg(F.sum("n").alias("trips"))
+    level = F.coalesce("level", F.when(F.col("trips") >= min_group, F.lit(len(LEVELS))))
+    return counted.withColumn("level", level).where("level IS NOT NULL")
 
 
 FREQUENT_TRIP_PROFILES_SQL = """
