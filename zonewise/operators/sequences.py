@@ -2,7 +2,8 @@
 
 A route may hold a large share of all trips, so its trips aren't put in order in one piece. Each
 day of a route is ordered on its own; a short list with one row for each route and day carries the
-last and first trip over to the neighbouring days. Trips are shuffled once.
+last and first trip over to the neighbouring days. Trips are shuffled once, into more parts the more
+there are, so that a task orders about as many in a large table as in a small one.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonewise.functions.parts import ROWS_PER_PART, parts_for
 from zonewise.functions.time_parts import wall_micros
 from zonewise.operators.enrich import ZoneLookup, label_names
 from zonewise.operators.routes import known_routes
@@ -17,22 +19,22 @@ from zonewise.operators.routes import known_routes
 PARTNER_MINUTES = 5
 
 
-def _daily_records(trips: DataFrame, ends: tuple[str, str]) -> DataFrame:
-    """Every dated record once as ``record_id, total_amount, at``, those of a route's day together."""
+def _daily_records(trips: DataFrame, ends: tuple[str, str], parts: int) -> DataFrame:
+    """Every dated record once as ``record_id, total_amount, at``, those of a route's day together in one of ``parts``."""
     time = "tpep_pickup_datetime"
     dated = trips.where(F.col(time).isNotNull())
     dated = dated.select(*ends, F.to_date(time).alias("day"), "record_id", "total_amount", wall_micros(time).alias("at"))
-    return dated.repartition(*ends, "day").dropDuplicates([*ends, "day", "record_id"])
+    return dated.repartition(parts, *ends, "day").dropDuplicates([*ends, "day", "record_id"])
 
 
-def fare_against_last_trip(trips: DataFrame) -> DataFrame:
+def fare_against_last_trip(trips: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """``record_id, total_amount, last_record_id, last_total, change`` for every record with a pickup time.
 
     The last trip is the latest one picked up earlier on the same pair of location ids, however
     long ago; of several at that moment, the one with the largest record id.
     """
     route = ("pu_location_id", "do_location_id")
-    records = _daily_records(trips, route)
+    records = _daily_records(trips, route, parts_for(trips, rows_per_part))
     trip = F.struct("at", "record_id", "total_amount")
     latest = records.groupBy(*route, "day").agg(F.max(trip).alias("latest"))
     earlier_days = Window.partitionBy(*route).orderBy("day")
@@ -48,7 +50,7 @@ def fare_against_last_trip(trips: DataFrame) -> DataFrame:
     )
 
 
-def shareable_trips(trips: DataFrame, lookup: ZoneLookup, minutes: int = PARTNER_MINUTES) -> DataFrame:
+def shareable_trips(trips: DataFrame, lookup: ZoneLookup, minutes: int = PARTNER_MINUTES, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """``src, dst, trips, shareable`` for every route between known zones.
 
     A trip is shareable if another one of its route starts at most ``minutes`` earlier or later.
@@ -56,7 +58,7 @@ def shareable_trips(trips: DataFrame, lookup: ZoneLookup, minutes: int = PARTNER
     """
     route = ("src", "dst")
     named = label_names(trips, lookup).withColumnsRenamed({"pu_zone": "src", "do_zone": "dst"})
-    starts = _daily_records(known_routes(named), route).groupBy(*route, "day", "at").agg(F.count(F.lit(1)).alias("trips"))
+    starts = _daily_records(known_routes(named), route, parts_for(trips, rows_per_part)).groupBy(*route, "day", "at").agg(F.count(F.lit(1)).alias("trips"))
     days = Window.partitionBy(*route).orderBy("day")
     edges = starts.groupBy(*route, "day").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     edges = edges.select(*route, "day", F.lag("last").over(days).alias("day_before"), F.lead("first").over(days).alias("day_after"))
