@@ -99,3 +99,12 @@ def test_thirteen_feature_mean_fare_matches_brute_force(spark, january):
             assert got == pytest.approx(fares[nearest == c].mean(), rel=1e-9)
         else:
             assert got is None
+
+
+def test_fit_reads_rows_in_small_parts(spark):
+    values = [(float(i % 7 + 1000 * (i % 3)), float(i % 5)) for i in range(3000)]
+    in_one_piece = spark.createDataFrame([(Vectors.dense(v),) for v in values], ["features"]).coalesce(1)
+    fitted = km.fit_segments(in_one_piece, rows_per_part=200).summary.predictions
+    sizes = fitted.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 3000 and sizes.max() < 400
+    assert sorted(tuple(r.features) for r in fitted.collect()) == sorted(values)

@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonewise.functions.parts import ROWS_PER_PART, parts_for
+
 # Feature columns, in vector order; the last is derived from the pickup time.
 FEATURES = (
     "passenger_count", "trip_distance", "ratecode_id", "pu_location_id", "do_location_id",
@@ -40,13 +42,36 @@ def trip_features(trips: DataFrame, columns: Sequence[str] = FEATURES) -> DataFr
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(complete)
 
 
-def fit_segments(features: DataFrame, k: int = SEGMENTS, seed: int = SEED, max_iter: int = MAX_ITERATIONS, tol: float = TOLERANCE) -> KMeansModel:
+def spread_features(features: DataFrame, parts: int) -> DataFrame:
+    """The ``features`` column dealt evenly into ``parts``.
+
+    The fit pairs the rows of a part with their norms by position, so the rows of a part have a
+    fixed order, whichever way they arrive.
+    """
+    numbered = features.select("features", F.monotonically_increasing_id().alias("row"))
+    return numbered.repartition(parts, "row").sortWithinPartitions("row").select("features")
+
+
+def fit_segments(
+    features: DataFrame, k: int = SEGMENTS, seed: int = SEED, max_iter: int = MAX_ITERATIONS, tol: float = TOLERANCE,
+    rows_per_part: int = ROWS_PER_PART,
+) -> KMeansModel:
     """Fit k-means (k-means|| start, Euclidean) until the centres stop moving.
 
-    Raises an error if they still move after ``max_iter`` rounds.
+    A month may lie in a few large pieces of the input, and every round reads a piece whole. More
+    than ``rows_per_part`` rows are therefore dealt into parts of that size and kept for the fit.
+    Raises an error if the centres still move after ``max_iter`` rounds.
     """
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster")
-    model = km.fit(features)
+    parts = parts_for(features, rows_per_part)
+    if parts == 1:
+        model = km.fit(features)
+    else:
+        spread = spread_features(features, parts).persist()
+        try:
+            model = km.fit(spread)
+        finally:
+            spread.unpersist()
     if model.summary.numIter >= max_iter:
         raise RuntimeError(f"k-means has not settled after {max_iter} iterations; raise max_iter")
     return model
